@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +41,47 @@ def build_session(master: str = "local[*]", app: str = "fleetwatch",
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings that change results: UTC wall clock and AQE."""
+    """Pin the settings that change results (UTC wall clock, AQE) and make sure
+    Python workers can import this package."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    ship_package(spark)
     return spark
 
 
+def _local_path(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per context.
+
+    On a cluster the package normally arrives with ``--py-files``; when the
+    shared folder is a local path (local mode, tests) the package is zipped
+    there and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_fleetwatch_shipped", False):
+        return
+    local = _local_path(shared_dir(spark))
+    if local is None:
+        sc._fleetwatch_shipped = True
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local, f"fleetwatch-{uuid.uuid4().hex}.zip")
+    os.makedirs(local, exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    sc._fleetwatch_shipped = True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up locally when missing."""
     sc = spark.sparkContext
@@ -62,11 +98,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
+    """A path, not yet existing, for one run of a job under the shared folder."""
     base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/fleetwatch/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/fleetwatch/{name}/{uuid.uuid4().hex}"
