@@ -1,10 +1,11 @@
 """Approximate aggregates with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-  register array has a fixed size, so memory per group is bounded whatever the
-  cardinality.  Groups whose estimate is small are recounted exactly from their
-  distinct pairs, because a sketch may merge two values in one register and a
-  small count should be exact; those groups are small by construction.
+* Distinct counts use the HyperLogLog sketch of Apache DataSketches
+  (``hll_sketch_agg``).  Its memory per group is bounded by ``2^lg_k``
+  registers whatever the cardinality, and while a group is small the sketch
+  keeps the hashed values themselves, so small counts come out exact.  With
+  ``lg_k = 14`` the relative standard error is about 0.8%, with 16 about 0.4%.
+  One pass, partial aggregation before the shuffle, no second scan.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
   which returns a value of the group whose rank is within ``1/accuracy`` of n.
 * Heavy hitters are exact per-key counts: a partial aggregate leaves one row
@@ -18,22 +19,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.01
-EXACT_BELOW_ESTIMATE = 400
+DEFAULT_LG_K = 14
 QUANTILE_ACCURACY = 2000
 
 
+def distinct_sketch_count(value, lg_k: int = DEFAULT_LG_K):
+    """Aggregate expression: estimated distinct non-null values."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def distinct_estimate(df: DataFrame, groups: Sequence[str], value: str, out: str,
-                      rsd: float = RELATIVE_SD, exact_below: int = EXACT_BELOW_ESTIMATE) -> DataFrame:
-    """Estimated distinct non-null ``value`` per group, exact where the estimate is small."""
-    groups = list(groups)
-    vals = df.where(F.col(value).isNotNull())
-    est = vals.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*groups)
-    exact = (vals.join(small, groups, "left_semi").select(*groups, value).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, groups, "left")
-            .select(*groups, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+                      lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct non-null ``value`` per group."""
+    return (df.where(F.col(value).isNotNull()).groupBy(*groups)
+            .agg(distinct_sketch_count(value, lg_k).cast("bigint").alias(out)))
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators.topics import (POSITION, decoded_records, edge_readings, smoke_
                                 temperature_readings, time_texts, unique_records)
 from ..operators.windows import order_report, windowed_average
 from ..session import prepare_session
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 RECORD = ["kafka_partition", "kafka_offset"]
 LATE_AFTER_S = 1200.0
@@ -24,7 +24,7 @@ LATE_AFTER_S = 1200.0
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, base_dir, "topic_records")
+    return spread(read_table(spark, base_dir, "topic_records"))
 
 
 def _valid_temperatures(spark, base_dir) -> DataFrame:

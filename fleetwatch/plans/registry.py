@@ -9,7 +9,7 @@ from ..operators import registry as reg
 from ..operators.topics import edge_readings, trim_spaces
 from ..session import prepare_session, work_dir
 from ..sinks.files import write_registry
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def _registry_uuid_owners(registry: DataFrame) -> DataFrame:
 def edge_readings_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edge readings attributed to the gateway whose registry holds their sensor uuid."""
     prepare_session(spark)
-    edge = edge_readings(read_table(spark, base_dir, "topic_records"))
+    edge = edge_readings(spread(read_table(spark, base_dir, "topic_records")))
     owners = _registry_uuid_owners(_registry(spark, base_dir))
     return (edge.select("kafka_partition", "kafka_offset", "sensor_uuid")
             .join(owners, "sensor_uuid", "left")

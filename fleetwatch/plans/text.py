@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import split_tokens
-from ..operators import sketches
 from ..session import prepare_session, work_dir
 from ..sinks.files import write_word_counts
 from ..sources.tables import read_table
 
 
+WORD_SKETCH_LG_K = 16
+
+
 def _lines(spark, base_dir) -> DataFrame:
     prepare_session(spark)
     return read_table(spark, base_dir, "text_lines")
@@ -43,14 +45,19 @@ def word_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct tokens per document and over all text, with exact token counts."""
+    """Estimated distinct tokens per document and over all text, with exact token counts.
+
+    Sketches are built per document in one pass; the all-text row merges the
+    document sketches instead of re-reading the tokens.
+    """
     words = _lines(spark, base_dir).select("doc_id", F.explode(split_tokens("line")).alias("token"))
-    per_doc = sketches.distinct_estimate(words, ["doc_id"], "token", "distinct_tokens")
-    counts = words.groupBy("doc_id").agg(F.count(F.lit(1)).alias("tokens"))
-    everything = words.withColumn("_all", F.lit(0))
-    total = sketches.distinct_estimate(everything, ["_all"], "token", "distinct_tokens")
-    total_tokens = everything.groupBy("_all").agg(F.count(F.lit(1)).alias("tokens"))
-    overall = total.join(total_tokens, "_all").select(
-        F.lit(None).cast("bigint").alias("doc_id"), "tokens", "distinct_tokens")
-    return (counts.join(per_doc, "doc_id").select("doc_id", "tokens", "distinct_tokens")
-            .unionByName(overall))
+    per_doc = words.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.hll_sketch_agg("token", WORD_SKETCH_LG_K).alias("_sketch"))
+    docs = per_doc.select("doc_id", "tokens",
+                          F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_tokens"))
+    overall = per_doc.agg(
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("bigint").alias("distinct_tokens"),
+    ).select(F.lit(None).cast("bigint").alias("doc_id"), "tokens", "distinct_tokens")
+    return docs.unionByName(overall)

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    A large landed table arrives as many files and row groups, so its scan is
+    already parallel and this is a no-op.  A small table in one row group would
+    otherwise push CPU-heavy work (payload parsing) through a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """Lazy accessors for the landed tables of one folder."""
 
