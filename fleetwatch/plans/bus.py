@@ -21,6 +21,13 @@ from ..sources.tables import read_table, spread
 RECORD = ["kafka_partition", "kafka_offset"]
 LATE_AFTER_S = 1200.0
 
+DEDUPE_REDELIVERED_RECORDS_SQL = """
+SELECT topic, CAST(broker_time AS DATE) AS day,
+       count(DISTINCT (kafka_partition, kafka_offset)) AS records, count(*) AS landed,
+       count(*) - count(DISTINCT (kafka_partition, kafka_offset)) AS redelivered
+FROM topic_records GROUP BY ALL
+"""
+
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)

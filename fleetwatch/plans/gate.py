@@ -12,12 +12,45 @@ from ..operators import sequences as seq
 from ..operators.folds import failover_fold, gate_fold
 from ..operators.forecast import forecast_series
 from ..operators.registry import parse_registry, unique_probes
+from .registry import PARSED_REGISTRY_CTE
 from ..session import prepare_session, shared_dir, work_dir
 from ..sinks.files import append_reading_log
 from ..sources.tables import read_table
 
 CHUNK_ROWS = seq.DEFAULT_CHUNK_ROWS
 
+# Active-pin readings in SQL: one per gateway cycle, numbered in time order.
+ACTIVE_READINGS_CTE = PARSED_REGISTRY_CTE + r""",
+active AS (
+    SELECT gateway_id, max(pin) AS pin FROM registry WHERE status = 'ACTIVE' GROUP BY gateway_id),
+probes AS (
+    SELECT * FROM pin_probes QUALIFY row_number() OVER (PARTITION BY probe_id) = 1),
+readings AS (
+    SELECT p.gateway_id, p.cycle_no, p.probe_time, p.read_ok,
+           CASE WHEN p.read_ok THEN coalesce(p.temperature, 'NaN'::DOUBLE) ELSE 999 END
+               AS temperature
+    FROM probes p JOIN active a ON p.gateway_id = a.gateway_id AND p.pin = a.pin
+    QUALIFY row_number() OVER (PARTITION BY p.gateway_id, p.cycle_no ORDER BY p.probe_id) = 1),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY gateway_id ORDER BY probe_time, cycle_no) AS k,
+           count(*) OVER (PARTITION BY gateway_id) AS n
+    FROM readings)
+"""
+
+DELAYED_RELEASE_SQL = "WITH " + ACTIVE_READINGS_CTE + """
+SELECT gateway_id, cycle_no, probe_time, temperature FROM numbered WHERE k <= n - 10
+"""
+
+FAILED_READ_RUNS_SQL = "WITH " + ACTIVE_READINGS_CTE + """,
+failed AS (
+    SELECT *, k - row_number() OVER (PARTITION BY gateway_id ORDER BY k) AS grp
+    FROM numbered WHERE NOT read_ok)
+SELECT gateway_id, arg_min(cycle_no, k) AS first_cycle, arg_max(cycle_no, k) AS last_cycle,
+       arg_min(probe_time, k) AS start_time, arg_max(probe_time, k) AS end_time,
+       count(*) AS length
+FROM failed GROUP BY gateway_id, grp
+"""
+
 
 def _inputs(spark: SparkSession, base_dir: str):
     prepare_session(spark)

@@ -19,6 +19,41 @@ LINE = r"^(\d{4}-\d{2}-\d{2}, \d{2}:\d{2}:\d{2})\|([+-]?\d+(\.\d+)?)$"
 FAILED = 999.0
 LOG_KEYS = ["gateway_id", "gated"]
 
+# Valid log lines in SQL.
+VALID_LOG_LINES_CTE = r"""
+trimmed AS (
+    SELECT gateway_id, gated, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t
+    FROM reading_logs),
+valid AS (
+    SELECT gateway_id, gated, line_no,
+           try_strptime(regexp_extract(t, '^(\d{4}-\d{2}-\d{2}, \d{2}:\d{2}:\d{2})\|', 1),
+                        '%Y-%m-%d, %H:%M:%S') AS event_time,
+           TRY_CAST(regexp_extract(t, '\|([+-]?\d+(\.\d+)?)$', 1) AS DOUBLE) AS temperature
+    FROM trimmed
+    WHERE regexp_full_match(t, '\d{4}-\d{2}-\d{2}, \d{2}:\d{2}:\d{2}\|[+-]?\d+(\.\d+)?'))
+"""
+
+READING_LOG_SUMMARY_SQL = "WITH " + VALID_LOG_LINES_CTE + """
+SELECT gateway_id, gated, count(*) AS lines, count(*) FILTER (WHERE temperature = 999) AS failed,
+       avg(temperature) AS mean_all, avg(temperature) FILTER (WHERE temperature <> 999) AS mean_valid,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM valid WHERE event_time IS NOT NULL
+GROUP BY gateway_id, gated
+"""
+
+LOG_OUT_OF_ORDER_SQL = "WITH " + VALID_LOG_LINES_CTE + """,
+ordered AS (
+    SELECT *, max(event_time) OVER (PARTITION BY gateway_id, gated ORDER BY line_no
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM valid WHERE event_time IS NOT NULL)
+SELECT gateway_id, gated, count(*) AS lines,
+       count(*) FILTER (WHERE event_time < before) AS out_of_order,
+       CAST(coalesce(max(CASE WHEN event_time < before
+                              THEN date_diff('second', event_time, before) END), 0) AS BIGINT)
+           AS max_regression_s
+FROM ordered GROUP BY gateway_id, gated
+"""
+
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``event_time``, ``temperature`` and ``valid``."""

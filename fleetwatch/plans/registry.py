@@ -30,14 +30,66 @@ def parse_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return _registry(spark, base_dir)
 
 
+def _files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every gateway that has a registry file, valid pin lines or not."""
+    return _lines(spark, base_dir).select("gateway_id").distinct()
+
+
 def active_pin(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pin each gateway reads: its highest ACTIVE pin (0 if none), and the ACTIVE count."""
-    return reg.active_pins(_registry(spark, base_dir))
+    pins = reg.active_pins(_registry(spark, base_dir))
+    return _files(spark, base_dir).join(pins, "gateway_id", "left").select(
+        "gateway_id", F.coalesce("active_pin", F.lit(0)).alias("active_pin"),
+        F.coalesce("active_count", F.lit(0).cast("bigint")).alias("active_count"))
 
 
 def next_backup_pin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each gateway's standby: the lowest DETECTED pin that is exactly PASSIVE (0 if none)."""
-    return reg.backup_pins(_registry(spark, base_dir))
+    pins = reg.backup_pins(_registry(spark, base_dir))
+    return _files(spark, base_dir).join(pins, "gateway_id", "left").select(
+        "gateway_id", F.coalesce("backup_pin", F.lit(0)).alias("backup_pin"),
+        F.coalesce("has_backup", F.lit(False)).alias("has_backup"))
+
+
+# Parsed registry in SQL: the last valid line per gateway and pin.
+PARSED_REGISTRY_CTE = r"""
+reg_fields AS (
+    SELECT gateway_id, line_no, regexp_replace(line, '$', '') AS text,
+           string_split(regexp_replace(line, '$', ''), '|') AS f
+    FROM registry_lines),
+registry AS (
+    SELECT gateway_id, TRY_CAST(f[1] AS INTEGER) AS pin, f[2] AS detection, f[3] AS status,
+           f[4] AS uuid
+    FROM reg_fields
+    WHERE NOT starts_with(text, '#') AND len(f) >= 4 AND regexp_full_match(f[1], '[0-9]{1,9}')
+      AND TRY_CAST(f[1] AS BIGINT) BETWEEN 1 AND 40
+    QUALIFY row_number() OVER (PARTITION BY gateway_id, TRY_CAST(f[1] AS INTEGER)
+                               ORDER BY line_no DESC) = 1)
+"""
+
+PARSE_REGISTRY_SQL = "WITH " + PARSED_REGISTRY_CTE + """
+SELECT gateway_id, pin, detection, status, uuid FROM registry
+"""
+
+ACTIVE_PIN_SQL = "WITH " + PARSED_REGISTRY_CTE + """
+SELECT g.gateway_id,
+       CAST(coalesce(max(CASE WHEN r.status = 'ACTIVE' THEN r.pin END), 0) AS INTEGER) AS active_pin,
+       count(CASE WHEN r.status = 'ACTIVE' THEN 1 END) AS active_count
+FROM (SELECT DISTINCT gateway_id FROM registry_lines) g
+LEFT JOIN registry r ON r.gateway_id = g.gateway_id
+GROUP BY g.gateway_id
+"""
+
+NEXT_BACKUP_PIN_SQL = "WITH " + PARSED_REGISTRY_CTE + """
+SELECT g.gateway_id,
+       CAST(coalesce(min(CASE WHEN r.detection = 'DETECTED' AND r.status = 'PASSIVE'
+                              THEN r.pin END), 0) AS INTEGER) AS backup_pin,
+       coalesce(min(CASE WHEN r.detection = 'DETECTED' AND r.status = 'PASSIVE'
+                         THEN r.pin END), 0) > 0 AS has_backup
+FROM (SELECT DISTINCT gateway_id FROM registry_lines) g
+LEFT JOIN registry r ON r.gateway_id = g.gateway_id
+GROUP BY g.gateway_id
+"""
 
 
 def sensor_status(spark: SparkSession, base_dir: str) -> DataFrame:

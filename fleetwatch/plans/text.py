@@ -13,6 +13,12 @@ from ..sources.tables import read_table
 
 WORD_SKETCH_LG_K = 16
 
+WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(line, '\r\n|[ \r\n]')) AS word FROM text_lines)
+GROUP BY word
+"""
+
 
 def _lines(spark, base_dir) -> DataFrame:
     prepare_session(spark)
