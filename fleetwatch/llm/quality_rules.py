@@ -31,7 +31,7 @@ RULES = (
     ("symbol_ratio", None, 0.1),        # symbol characters a word
     ("stop_word_ratio", 0.02, None),    # share of words that are stop words
     ("upper_case_ratio", None, 0.5),    # share of words without a lower-case letter
-    ("dup_line_ratio", None, 0.3),      # share of lines that repeat an earlier one
+    ("dup_line_ratio", None, 0.5),      # share of lines that repeat an earlier one
 )
 
 
