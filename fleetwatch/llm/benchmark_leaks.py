@@ -152,8 +152,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words) of every item found in a document.
 
     Words are runs of letters and digits, whatever their case.  One row tells the
-    best place of an item in a document, the first of equals.  Items of fewer than
-    five words count as one shingle.  Null and empty texts match nothing; an
+    best place of an item in a document, the first of equals.  An item of fewer than
+    five words is too common to tell a leak: it matches only a document that has no other
+    words.  Null and empty texts match nothing; an
     item_id that repeats is reported once a document.  Repeated documents are reported
     each.
     """

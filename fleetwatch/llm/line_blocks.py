@@ -147,6 +147,25 @@ def repeated_blocks(lines: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, version bigint, first {kind}, blocks array<array<bigint>>")
 
 
+def cut_rows(docs: DataFrame) -> DataFrame:
+    """(row, text, removed_lines): every row with the text that is left of it."""
+    lines = stored(line_table(docs), "document_lines")
+    cuts = repeated_blocks(lines).groupBy(*KEY).agg(
+        F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("cuts"))
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("version"))
+    own = F.split("row.text", "\n")
+    kept = F.filter(own, lambda _, i: ~F.exists("cuts", lambda c: i.between(c[0], c[1])))
+    joined = rows.join(cuts, KEY, "left").withColumn("kept", F.when(
+        F.col("cuts").isNotNull(), kept))
+    return joined.select("row", F.coalesce(F.array_join("kept", "\n"), "row.text").alias("text"),
+                         F.coalesce(F.size(own) - F.size("kept"), F.lit(0)).alias("removed_lines"))
+
+
+def with_text(rows: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    return rows.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in columns], *more)
+
+
 def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated blocks of lines cut from ``text``, and ``removed_lines``.
 
@@ -158,23 +177,11 @@ def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     remove nothing elsewhere.  Rows of one doc_id are not compared with each other.  All
     columns are kept, but for one already named ``removed_lines``, which is replaced.
     """
-    lines = stored(line_table(docs), "document_lines")
-    cuts = repeated_blocks(lines).groupBy(*KEY).agg(
-        F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("cuts"))
-    cuts = cuts.select(F.struct("doc_id", "version").alias("row_key"), "cuts")
-    whole = docs.select(F.struct(*docs.columns).alias("row")).withColumn(
-        "row_key", F.struct("row.doc_id", F.xxhash64("row.text").alias("version")))
-    own = F.split("row.text", "\n")
-    kept = F.filter(own, lambda _, i: ~F.exists("cuts", lambda c: i.between(c[0], c[1])))
-    joined = whole.join(cuts, "row_key", "left").withColumn("kept", F.when(
-        F.col("cuts").isNotNull(), kept))
-    columns = [F.coalesce(F.array_join("kept", "\n"), "row.text").alias(c) if c == "text"
-               else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    removed = F.coalesce(F.size(own) - F.size("kept"), F.lit(0))
-    return joined.select(*columns, removed.alias("removed_lines"))
+    return with_text(cut_rows(docs), [c for c in docs.columns if c != "removed_lines"],
+                     "removed_lines")
 
 
 def without_repeated_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated blocks cut; a document of which nothing is left goes."""
-    cut = remove_repeated_blocks(docs)
-    return cut.where("removed_lines = 0 OR trim(text) != ''").select(docs.columns)
+    left = cut_rows(docs).where("removed_lines = 0 OR text RLIKE '[^ \t\r\n]'")
+    return with_text(left, docs.columns)

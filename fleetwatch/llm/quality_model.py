@@ -71,21 +71,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
           limit: int = TRAINING_DOCUMENTS) -> Trees:
-    """Fit the model to labelled documents; ``limit`` bounds what reaches the driver."""
+    """Fit the model to labelled documents; ``limit`` bounds what reaches the driver.
+
+    Rows that share a doc_id count once, with their least text and label.
+    """
     # At most ``limit`` ids and labels are broadcast.
     known = docs.select("doc_id", text_or_empty().alias("text")).join(
-        F.broadcast(sampled_labels(labels, label, limit)), "doc_id")
+        F.broadcast(sampled_labels(labels, label, limit)), "doc_id").groupBy("doc_id").agg(
+            F.min("text").alias("text"), F.min("label").cast("double").alias("label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             rows = [statistics(t) for t in piece.column("text").to_pylist()]
-            yield pa.record_batch({"doc_id": piece.column("doc_id").cast(pa.int64()), "x": rows,
-                                   "y": piece.column("label").cast(pa.float64())})
+            yield pa.record_batch({"x": rows, "y": piece.column("label")})
 
-    rows = known.mapInArrow(run, "doc_id bigint, x array<double>, y double").toPandas()
-    rows = rows.sort_values(["doc_id", "y"])
+    rows = known.select("text", "label").mapInArrow(run, "x array<double>, y double").toPandas()
     x = np.stack(rows["x"]) if len(rows) else np.zeros((0, N_STATISTICS))
-    return fit(x, rows["y"].to_numpy())
+    order = np.lexsort((rows["y"].to_numpy(), *x.T))  # rows arrive in any order
+    return fit(x[order], rows["y"].to_numpy()[order])
 
 
 def quality_score(model: Trees, text: Column) -> Column:

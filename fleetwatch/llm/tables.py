@@ -31,7 +31,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose key is not in ``rejected``; null keys stay."""
-    return docs.join(rejected.select(key).distinct(), key, "left_anti").select(docs.columns)
+    gone = rejected.select(F.col(key).alias("rejected_key")).distinct()
+    return docs.join(gone, docs[key] == gone["rejected_key"], "left_anti")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
