@@ -8,6 +8,7 @@ their columns unchanged; ``run`` writes each stage's result and reads it for the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatch.llm import (benchmark_leaks, line_blocks, near_duplicates, packing, quality_model,
                             tables)
@@ -20,8 +21,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds line by line."""
-    return line_blocks.without_repeated_blocks(docs)
+    """Cut passages that an earlier document holds line by line; ``n_chars`` follows the text."""
+    cut = line_blocks.without_repeated_blocks(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
