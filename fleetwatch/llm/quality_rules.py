@@ -29,8 +29,7 @@ STOP_WORDS = (
 RULES = (
     ("word_length", 2.0, 15.0),         # characters a word
     ("symbol_ratio", None, 0.1),        # symbol characters a word
-    ("stop_word_ratio", 0.02, None),    # share of words that are stop words
-    ("upper_case_ratio", None, 0.5),    # share of words without a lower-case letter
+    ("stop_word_ratio", 0.02, None),    # share of words that are stop words in lower case
     ("dup_line_ratio", None, 0.5),      # share of lines that repeat an earlier one
 )
 
@@ -43,41 +42,49 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more, the first one included.
 
-    Windows are compared by a 64-bit hash after sorting, so the work stays close to
-    the number of words even for long, repetitive texts.
+    Windows are compared by a hash.  Most texts repeat none, which one pass over the
+    hashes tells.  In the others each hash takes the window's place into its low bits,
+    and sorting brings equal ones together, so the work stays close to the number of
+    words even for long, repetitive texts.
     """
     n = F.size(words)
-    starts = F.sequence(F.lit(0), n - 3)
-    windows = F.array_sort(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"),
-        i.alias("i"))))
+    # The last two windows lack words and so repeat nothing.
+    hashes = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)))
+    low = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ceil(F.log2(n)).cast("int")) - 1
 
-    def covered(w: Column) -> Column:
-        twice = F.filter(F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.when(
-            a["h"] == b["h"], F.array(*[x["i"] + k for x in (a, b) for k in range(3)]))),
-            lambda x: x.isNotNull())
-        return F.size(F.array_distinct(F.flatten(twice)))
+    def covered(h: Column, mask: Column) -> Column:
+        placed = F.sort_array(F.transform(
+            h, lambda x, i: x.bitwiseOR(mask).bitwiseXOR(mask).bitwiseOR(i.cast("bigint"))))
 
-    return F.when(n < 4, F.lit(0)).otherwise(let(windows, covered)).cast("bigint")
+        def same(a: Column, b: Column) -> Column:
+            return a.bitwiseOR(mask) == b.bitwiseOR(mask)
+
+        places = let(placed, lambda p: F.sort_array(F.transform(F.filter(
+            p, lambda x, i: same(x, F.get(p, i + 1)) | ((i > 0) & same(x, F.get(p, i - 1)))),
+            lambda x: x.bitwiseAND(mask))))
+        return let(places, lambda p: F.aggregate(
+            F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3))),
+            F.lit(0).cast("bigint"), lambda total, x: total + x))
+
+    return F.when(n < 4, F.lit(0)).otherwise(let(hashes, lambda h: F.when(
+        F.size(F.array_distinct(h)) == n, F.lit(0)).otherwise(
+            let(low, lambda mask: covered(h, mask))))).cast("bigint")
 
 
 def text_counts(text: Column) -> Column:
     """Struct of counts over the whole text."""
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    stop = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
     of_words = let(words, lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: F.array_contains(stop, F.lower(x)))).alias("n_stop_words"),
-        F.size(F.filter(w, lambda x: x == F.upper(x))).alias("n_upper_words")))
+        F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words")))
     of_lines = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines")))
-    return F.struct(
-        of_words.alias("w"), of_lines.alias("l"),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("bigint").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"))
+    return F.struct(of_words.alias("w"), of_lines.alias("l"),
+                    F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"))
 
 
 def within(rules=RULES) -> Column:
@@ -101,13 +108,12 @@ def judge(docs: DataFrame, rules=RULES) -> DataFrame:
     passed on.
     """
     c = docs.select("doc_id", text_counts(text_or_empty()).alias("c")).select(
-        "doc_id", "c.w.*", "c.l.*", "c.word_chars", "c.n_symbols")
+        "doc_id", "c.w.*", "c.l.*", "c.n_symbols")
     some = F.nullif("n_words", F.lit(0))
     ratios = c.withColumns({
         "word_length": F.col("word_chars") / some,
         "symbol_ratio": F.col("n_symbols") / some,
         "stop_word_ratio": F.col("n_stop_words") / some,
-        "upper_case_ratio": F.col("n_upper_words") / some,
         "dup_line_ratio": F.col("n_dup_lines") / F.nullif("n_lines", F.lit(0)),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (
             100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))})
