@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from .packing import part_bases
 from .tables import stored, text_or_empty, text_slices
-from .tokens import PieceEncoder, read_definition
+from .tokens import encoder_for, read_definition
 
 END_ID = 0
 NO_DOCUMENT = np.iinfo(np.int64).min
@@ -58,7 +58,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str,
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, kind = PieceEncoder(shared.value), "<u4" if wide else "<u2"
+        encoder, kind = encoder_for(shared.value), "<u4" if wide else "<u2"
         store, root = open_folder(folder)
         part, total, n_docs, files = TaskContext.get().partitionId(), 0, 0, None
         name = f"{root}/part-{part:05d}-{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> PieceEncoder:
+    """The worker's encoder; later tasks in the same Python process reuse what it knows."""
+    return PieceEncoder(definition)
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -74,7 +81,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, offset = PieceEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, offset = encoder_for(definition.value), TaskContext.get().partitionId(), 0
         for piece in text_slices(batches):
             ids = [x + end for x in encoder.encode(piece.column("text").to_pylist())]
             counts = np.array([len(x) // ID_BYTES for x in ids], dtype=np.int64)
