@@ -31,7 +31,7 @@ UNCLEAR_SPACE = re.compile("[\x1c-\x1f]").search
 class PieceEncoder:
     """Encodes texts to id bytes, remembering up to ``capacity`` distinct pieces."""
 
-    def __init__(self, definition: str, capacity: int = 500_000):
+    def __init__(self, definition: str, capacity: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.capacity = capacity
