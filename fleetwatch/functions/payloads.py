@@ -24,10 +24,8 @@ SMOKE_SCHEMA = ("device_id bigint, timestamp string, temperature double, "
                 "x double, y double, z double")
 EDGE_SCHEMA = "device_id string, timestamp string, temperature string, humidity string"
 
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
-
-# One JSON object with nothing but white space around it.
-_ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false",
+                "mode": "PERMISSIVE"}
 # Decimal text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -41,16 +39,16 @@ def decode_payload(value="value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text) -> Column:
-    """True when the text is exactly one JSON object (single quotes allowed)."""
-    t = _col(text)
-    return F.coalesce(t.rlike(_ONE_OBJECT) & F.json_object_keys(t).isNotNull(), F.lit(False))
-
-
 def parse_object(text, schema: str) -> Column:
-    """Parse text into a struct; anything but one JSON object gives null."""
+    """Parse text into a struct; anything but exactly one JSON object gives null.
+
+    The text is read as the content of a JSON array, so that a second object or text
+    after the first one shows.
+    """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, schema, JSON_OPTIONS))
+    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+    only = F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    return F.when(t.rlike(r"^\s*\{"), F.get(only, F.lit(0)))
 
 
 def parse_event_time(text, formats=TIME_FORMATS) -> Column:

@@ -3,16 +3,18 @@
 With the gate on, whether a reading enters the history depends on the verdict,
 which depends on the history: a sequential fold per gateway.  Rows are
 clustered by gateway and sorted by time inside each task, then streamed
-through ``mapInPandas`` in Arrow batches while the fold state (ten values, or
+through ``mapInArrow`` or ``mapInPandas`` in Arrow batches while the fold state (ten values, or
 a 40-pin registry) is carried from batch to batch.  Memory stays bounded by one
 batch however long a gateway's series is; distinct gateways run in parallel.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,25 +47,25 @@ def gate_fold(readings: DataFrame, gate_flags: DataFrame | None = None,
         df = df.withColumn("gate_enabled", F.lit(True))
     df = df.withColumn("gate_enabled", F.coalesce("gate_enabled", F.lit(True)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, fold = None, None
-        for pdf in batches:
-            n = len(pdf)
-            forecast, verdict, accepted = [None] * n, [None] * n, [False] * n
-            gids = pdf["gateway_id"].to_numpy()
-            temps = pdf["temperature"].to_numpy(dtype=float, na_value=float("nan"))
-            gates = pdf["gate_enabled"].to_numpy()
-            for i in range(n):
-                if gids[i] != current:
-                    current, fold = gids[i], GateFold(forecaster)
-                forecast[i], verdict[i], accepted[i] = fold.step(temps[i], bool(gates[i]))
-            yield pd.DataFrame({
-                "gateway_id": pdf["gateway_id"], "cycle_no": pdf["cycle_no"], "pin": pdf["pin"],
-                "probe_time": pdf["probe_time"], "temperature": temps,
-                "forecast": pd.Series(forecast, dtype="float64"),
-                "verdict": verdict, "accepted": accepted, "gated": pdf["gate_enabled"]})
-
-    return _clustered(df, ["probe_time", "cycle_no"]).mapInPandas(run, GATE_SCHEMA)
+        for batch in batches:
+            gateways, temps, gates = (batch.column(c).to_pylist() for c in (
+                "gateway_id", "temperature", "gate_enabled"))
+            steps = []
+            for gateway, t, gate in zip(gateways, temps, gates):
+                if gateway != current:
+                    current, fold = gateway, GateFold(forecaster)
+                steps.append(fold.step(t, gate))
+            forecast, verdict, accepted = zip(*steps) if steps else ((), (), ())
+            # Arrow keeps NaN apart from null, which a pandas column would not.
+            yield pa.record_batch({
+                **{c: batch.column(c) for c in ("gateway_id", "cycle_no", "pin", "probe_time")},
+                "temperature": pa.array([math.nan if t is None else t for t in temps], pa.float64()),
+                "forecast": pa.array(forecast, pa.float64()), "verdict": pa.array(verdict, pa.string()),
+                "accepted": pa.array(accepted, pa.bool_()), "gated": batch.column("gate_enabled")})
+
+    return _clustered(df, ["probe_time", "cycle_no"]).mapInArrow(run, GATE_SCHEMA)
 
 
 # ------------------------------------------------------------------ failover

@@ -7,14 +7,9 @@ and the marker 999 of a failed one (a missing value counts as NaN).
 The forecast input is the constant 25 followed by the ten latest *accepted*
 readings.  With fewer than ten the history is *cold*.  Verdicts:
 
-====== ============================================ ==========
-cold   t = 999                                      BACKUP
-cold   anything else                                OKAY
-warm   t < 0.9p or t > 1.1p, and t = 999            BACKUP
-warm   t < 0.9p or t > 1.1p                         RECOVERY
-warm   otherwise, unless t or p is NaN or t = p = 0  OKAY
-warm   t or p NaN, or t = p = 0                     BACKUP
-====== ============================================ ==========
+* cold: BACKUP for a failed read, OKAY for anything else;
+* warm and more than 10% off the forecast: BACKUP for a failed read, else RECOVERY;
+* warm otherwise: BACKUP if reading or forecast is NaN or both are 0, else OKAY.
 
 With the gate switched off every reading is accepted, so the history is just
 the ten previous readings and the whole computation is a window; with the gate
@@ -140,13 +135,11 @@ def out_of_band(t: Column, p: Column) -> Column:
 
 def verdict(t: Column, p: Column) -> Column:
     """Gate verdict of reading ``t`` against forecast ``p`` (null p: cold history)."""
-    outside = out_of_band(t, p)
-    in_band = ~F.isnan(t) & ~F.isnan(p) & ((t > F.lit(LOW) * p) | (t < F.lit(HIGH) * p))
-    return (F.when(p.isNull(), F.when(t == F.lit(FAILED), F.lit(BACKUP)).otherwise(F.lit(OKAY)))
-            .when(outside & (t == F.lit(FAILED)), F.lit(BACKUP))
-            .when(outside, F.lit(RECOVERY))
-            .when(in_band, F.lit(OKAY))
-            .otherwise(F.lit(BACKUP)))
+    failed = F.when(t == F.lit(FAILED), F.lit(BACKUP))
+    no_signal = F.isnan(t) | F.isnan(p) | ((t == 0) & (p == 0))
+    return (F.when(p.isNull(), F.coalesce(failed, F.lit(OKAY)))
+            .when(out_of_band(t, p), F.coalesce(failed, F.lit(RECOVERY)))
+            .otherwise(F.when(no_signal, F.lit(BACKUP)).otherwise(F.lit(OKAY))))
 
 
 def gate_off(readings: DataFrame, n: int = HISTORY,
@@ -184,13 +177,13 @@ def mean_of(values) -> float:
 
 def classify(t: float, p) -> str:
     """Python twin of :func:`verdict` (p None: cold)."""
-    if p is None:
-        return BACKUP if t == FAILED else OKAY
-    if t < LOW * p or t > HIGH * p:
-        return BACKUP if t == FAILED else RECOVERY
-    if t > LOW * p or t < HIGH * p:
-        return OKAY
-    return BACKUP
+    off_band = p is not None and (t < LOW * p or t > HIGH * p)
+    if t == FAILED and (p is None or off_band):
+        return BACKUP
+    if off_band:
+        return RECOVERY
+    no_signal = p is not None and (math.isnan(t) or math.isnan(p) or t == p == 0)
+    return BACKUP if no_signal else OKAY
 
 
 class GateFold:

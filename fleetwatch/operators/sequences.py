@@ -24,12 +24,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 ORD = "_ord"
 CHUNK = "_chunk"
 HALO = "_halo"
 DEFAULT_CHUNK_ROWS = 1 << 18
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` kept in the shared checkpoint folder, for plans that use it more than once."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
                 out: str = ORD) -> DataFrame:
     """Add ``out``: the row's 1-based position within ``keys`` following ``order``.
@@ -37,7 +45,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Col
     ``bucket`` must be non-decreasing along ``order`` within a key.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    b = computed_once(df.withColumn("_bucket", bucket))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -45,9 +53,9 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Col
                            F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0))
                            .alias("_bucket_start"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (b.join(starts, keys + ["_bucket"])
-            .withColumn(out, F.col("_bucket_start") + F.row_number().over(inside))
-            .drop("_bucket", "_bucket_start"))
+    return computed_once(b.join(starts, keys + ["_bucket"])
+                         .withColumn(out, F.col("_bucket_start") + F.row_number().over(inside))
+                         .drop("_bucket", "_bucket_start"))
 
 
 def chunk_rows(df: DataFrame, halo: int = 0, size: int = DEFAULT_CHUNK_ROWS,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payloads import (EDGE_SCHEMA, SMOKE_SCHEMA, TEMPERATURE_SCHEMA,
-                                  decimal_value, decode_payload, is_json_object,
+                                  decimal_value, decode_payload,
                                   parse_event_time, parse_object)
 
 TEMPERATURE_TOPIC = "sensors.temperature"
@@ -53,7 +53,7 @@ def _typed(records: DataFrame, topic: str, schema: str, fields) -> DataFrame:
                             parse_object("payload", schema).alias("_m"))
     cols = [F.col(f"_m.{f}").alias(f) for f in fields]
     return parsed.select(*POSITION, "broker_time", "payload",
-                         is_json_object("payload").alias("is_object"),
+                         F.col("_m").isNotNull().alias("is_object"),
                          *cols,
                          F.col("_m.timestamp").alias("time_text"),
                          parse_event_time(F.col("_m.timestamp")).alias("event_time"))
@@ -88,7 +88,7 @@ def edge_readings(records: DataFrame, keep_payload: bool = False) -> DataFrame:
                             parse_object("payload", EDGE_SCHEMA).alias("_m"))
     df = parsed.select(
         *POSITION, "broker_time", "payload",
-        is_json_object("payload").alias("is_object"),
+        F.col("_m").isNotNull().alias("is_object"),
         trim_spaces(F.col("_m.device_id")).alias("sensor_uuid"),
         F.col("_m.timestamp").alias("time_text"),
         parse_event_time(F.col("_m.timestamp")).alias("event_time"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import registry as reg
 from ..operators.topics import edge_readings, trim_spaces
 from ..session import prepare_session, work_dir
-from ..sinks.files import write_registry
-from ..sources.tables import read_table, spread
+from ..sinks.files import write_registry, write_table
+from ..sources.tables import read_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +54,10 @@ def next_backup_pin(spark: SparkSession, base_dir: str) -> DataFrame:
 # Parsed registry in SQL: the last valid line per gateway and pin.
 PARSED_REGISTRY_CTE = r"""
 reg_fields AS (
-    SELECT gateway_id, line_no, regexp_replace(line, '$', '') AS text,
-           string_split(regexp_replace(line, '$', ''), '|') AS f
+    SELECT gateway_id, line_no, regexp_replace(line, '
+$', '') AS text,
+           string_split(regexp_replace(line, '
+$', ''), '|') AS f
     FROM registry_lines),
 registry AS (
     SELECT gateway_id, TRY_CAST(f[1] AS INTEGER) AS pin, f[2] AS detection, f[3] AS status,
@@ -167,8 +169,11 @@ def registry_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("gateway_id", "line_no", "line"))
 
 
-def registry_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is wrong with each gateway's registry file, counted."""
+def registry_anomalies(spark: SparkSession, base_dir: str,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """What is wrong with each gateway's registry file, counted; rejected lines are set aside."""
+    write_table(registry_line_quarantine(spark, base_dir),
+                quarantine_dir or work_dir(spark, "registry_quarantine"))
     checks = registry_line_checks(_lines(spark, base_dir))
     per_file = checks.groupBy("gateway_id").agg(
         F.bool_or("is_comment").alias("has_header"),
@@ -202,7 +207,7 @@ def _registry_uuid_owners(registry: DataFrame) -> DataFrame:
 def edge_readings_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edge readings attributed to the gateway whose registry holds their sensor uuid."""
     prepare_session(spark)
-    edge = edge_readings(spread(read_table(spark, base_dir, "topic_records")))
+    edge = edge_readings(read_table(spark, base_dir, "topic_records"))
     owners = _registry_uuid_owners(_registry(spark, base_dir))
     return (edge.select("kafka_partition", "kafka_offset", "sensor_uuid")
             .join(owners, "sensor_uuid", "left")

@@ -59,7 +59,8 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     words = _lines(spark, base_dir).select("doc_id", F.explode(split_tokens("line")).alias("token"))
     per_doc = words.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.hll_sketch_agg("token", WORD_SKETCH_LG_K).alias("_sketch"))
+        # The sketch skips empty strings, so every token gets a character in front.
+        F.hll_sketch_agg(F.concat(F.lit("="), "token"), WORD_SKETCH_LG_K).alias("_sketch"))
     docs = per_doc.select("doc_id", "tokens",
                           F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_tokens"))
     overall = per_doc.agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import format_event_time
+from ..functions.payloads import format_event_time, number_text
 from ..functions.text import word_count_line
 from ..operators.registry import HEADER, registry_text
 
@@ -41,7 +41,7 @@ def reading_log_lines(readings: DataFrame, time_col: str = "probe_time",
     """``yyyy-MM-dd, HH:mm:ss|temperature`` lines with their gateway and log kind."""
     return readings.select(
         "gateway_id", "gated",
-        F.concat(format_event_time(time_col), F.lit("|"), F.col(value_col).cast("string"))
+        F.concat(format_event_time(time_col), F.lit("|"), number_text(value_col))
         .alias("line"))
 
 

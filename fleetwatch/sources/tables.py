@@ -17,22 +17,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that only it matches.
 
+    A file stream takes a single file only by a pattern; a folder it takes either way.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than cores.
 
-    A large landed table arrives as many files and row groups, so its scan is
-    already parallel and this is a no-op.  A small table in one row group would
-    otherwise push CPU-heavy work (payload parsing) through a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one landed table from ``base_dir``."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 class Tables:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payloads import encode_edge_reading
 from ..operators.registry import active_pins
+from ..sources.tables import stream_path
 
 PROBE_SCHEMA = ("probe_id bigint, gateway_id bigint, cycle_no bigint, pin int, "
                 "probe_time timestamp_ntz, received_time timestamp_ntz, scan_ok boolean, "
@@ -21,14 +22,12 @@ PROBE_SCHEMA = ("probe_id bigint, gateway_id bigint, cycle_no bigint, pin int, "
 EDGE_TOPIC = "edge.readings"
 
 
-def read_probe_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
+def read_probe_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(PROBE_SCHEMA).format("parquet")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_path(path))
 
 
 def edge_message_stream(probes: DataFrame, registry: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from ..operators.gate import GateFold, reading_value
 from ..operators.registry import active_pins
 
 OUTPUT_SCHEMA = ("gateway_id bigint, cycle_no bigint, probe_time timestamp, temperature double, "
-                 "forecast double, verdict string, accepted boolean, gated boolean")
+                 "forecast double, warm boolean, verdict string, accepted boolean, gated boolean")
 STATE_SCHEMA = ("history array<double>, buf_time array<bigint>, buf_cycle array<bigint>, "
                 "buf_probe array<bigint>, buf_t array<double>, gated boolean")
 DELAY = "7 hours"
@@ -77,7 +77,8 @@ def _judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     for tm, c in ready:
         t = buffer.pop(c)[2]
         p, verdict, accepted = fold.step(t, gated)
-        out.append((gateway, c, pd.Timestamp(tm, unit="us"), t, p, verdict, accepted, gated))
+        out.append((gateway, c, pd.Timestamp(tm, unit="us"), t, p, p is not None, verdict,
+                    accepted, gated))
     if buffer:
         oldest = min(v[0] for v in buffer.values())
         state.setTimeoutTimestamp(oldest // 1000 + 1)
@@ -86,10 +87,13 @@ def _judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
                   [v[1] for _, v in items], [v[2] for _, v in items], gated))
     if out:
         yield pd.DataFrame(out, columns=["gateway_id", "cycle_no", "probe_time", "temperature",
-                                         "forecast", "verdict", "accepted", "gated"])
+                                         "forecast", "warm", "verdict", "accepted", "gated"])
 
 
 def gate_stream(readings: DataFrame) -> DataFrame:
     """Verdict rows, emitted once each reading is judged (append mode)."""
-    return readings.groupBy("gateway_id").applyInPandasWithState(
+    judged = readings.groupBy("gateway_id").applyInPandasWithState(
         _judge, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    nan = F.lit(float("nan"))  # pandas hands NaN over as null
+    return (judged.withColumn("temperature", F.coalesce("temperature", nan))
+            .withColumn("forecast", F.when(F.col("warm"), F.coalesce("forecast", nan))).drop("warm"))
