@@ -204,14 +204,24 @@ def _registry_uuid_owners(registry: DataFrame) -> DataFrame:
             .groupBy("sensor_uuid").agg(F.min("gateway_id").alias("gateway_id")))
 
 
+def with_gateway(spark: SparkSession, base_dir: str, edge: DataFrame) -> DataFrame:
+    """Edge readings with the gateway whose registry holds their sensor uuid, or null.
+
+    Many readings have a blank uuid, which no registry holds.  They get a key of their
+    own in the join, so that they spread over all tasks.
+    """
+    owners = _registry_uuid_owners(_registry(spark, base_dir)).withColumnRenamed("sensor_uuid", "owned")
+    scattered = F.concat(F.lit("\n"), F.xxhash64("kafka_partition", "kafka_offset").cast("string"))
+    key = F.when(F.coalesce("sensor_uuid", F.lit("")) == "", scattered).otherwise(F.col("sensor_uuid"))
+    return edge.withColumn("uuid_key", key).join(
+        owners, F.col("uuid_key") == F.col("owned"), "left").drop("uuid_key", "owned")
+
+
 def edge_readings_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edge readings attributed to the gateway whose registry holds their sensor uuid."""
     prepare_session(spark)
     edge = edge_readings(read_table(spark, base_dir, "topic_records"))
-    owners = _registry_uuid_owners(_registry(spark, base_dir))
-    return (edge.select("kafka_partition", "kafka_offset", "sensor_uuid")
-            .join(owners, "sensor_uuid", "left")
-            .select("kafka_partition", "kafka_offset", "sensor_uuid", "gateway_id"))
+    return with_gateway(spark, base_dir, edge.select("kafka_partition", "kafka_offset", "sensor_uuid"))
 
 
 def fleet_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.payloads import TEMPERATURE_SCHEMA, parse_object
 from fleetwatch.operators.folds import gate_fold
-from fleetwatch.plans import bus, registry, streams, text
+from fleetwatch.operators.topics import edge_readings, smoke_readings
+from fleetwatch.plans import bus, ingest, registry, streams, text
 from fleetwatch.session import work_dir
 from fleetwatch.sinks.files import reading_log_lines
+from fleetwatch.sources.tables import read_table
 
 NOON = datetime(2026, 3, 1, 12)
 RECORDS = ("topic string, kafka_partition int, kafka_offset bigint, broker_time timestamp_ntz, "
@@ -84,3 +86,22 @@ def test_rejected_registry_lines_are_set_aside(spark):
         f"{folder}/registry_lines.parquet")
     assert registry.registry_anomalies(spark, folder, aside).first().bad_lines == 2
     assert sorted(r.line_no for r in spark.read.parquet(aside).collect()) == [3, 4]
+
+
+def test_ingest_twice_adds_no_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for job, readings in ((ingest.edge_ingest_job, edge_readings),
+                          (ingest.smoke_archive_job, smoke_readings)):
+        out = work_dir(spark, "ingest_test")
+        first = job(spark, folder, out).count()
+        again = job(spark, folder, out)
+        aside = spark.read.parquet(f"{out}/quarantine")
+        assert first == again.count() == again.select(*ingest.KEY).distinct().count() > 0
+        assert first + aside.count() == readings(read_table(spark, folder, "topic_records")).count()
+
+
+def test_blank_sensor_ids_have_no_gateway(spark, data_dir):
+    got = registry.edge_readings_by_gateway(spark, f"{data_dir}/sf0.001")
+    assert got.columns == ["kafka_partition", "kafka_offset", "sensor_uuid", "gateway_id"]
+    assert got.where("sensor_uuid = '' AND gateway_id IS NOT NULL").count() == 0
+    assert got.where("sensor_uuid != '' AND gateway_id IS NOT NULL").count() > 0
