@@ -59,14 +59,19 @@ def _typed(records: DataFrame, topic: str, schema: str, fields) -> DataFrame:
                          parse_event_time(F.col("_m.timestamp")).alias("event_time"))
 
 
+def typed_temperatures(records: DataFrame) -> DataFrame:
+    """Typed temperature readings, one row per landed row (copies of a record stay)."""
+    return _typed(records, TEMPERATURE_TOPIC, TEMPERATURE_SCHEMA,
+                  ["device_id", "temperature", "humidity"])
+
+
 def temperature_readings(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Typed temperature readings, one row per record (unparseable ones too).
 
     Columns: topic, kafka_partition, kafka_offset, broker_time, [payload,
     is_object,] device_id, temperature, humidity, time_text, event_time.
     """
-    df = _typed(records, TEMPERATURE_TOPIC, TEMPERATURE_SCHEMA,
-                ["device_id", "temperature", "humidity"])
+    df = typed_temperatures(records)
     if not keep_payload:
         df = df.drop("payload", "is_object")
     return unique_records(df)

@@ -14,7 +14,7 @@ from ..operators import sequences as seq
 from ..operators import sketches
 from ..operators.topics import (POSITION, decoded_records, edge_readings, smoke_readings,
                                 temperature_readings, time_texts, unique_records)
-from ..operators.windows import order_report, windowed_average
+from ..operators.windows import WINDOW, flatten_window, order_report, windowed_average
 from ..session import prepare_session
 from ..sources.tables import read_table
 
@@ -219,3 +219,16 @@ def resend_bursts(spark: SparkSession, base_dir: str, chunk_rows: int = seq.DEFA
                  F.max("kafka_offset").alias("last_offset"),
                  F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).drop("run_start"))
+
+
+def late_window_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report windows that got records after the watermark delay, and how these moved the average."""
+    df = temperature_readings(_records(spark, base_dir)).where(F.col("event_time").isNotNull())
+    late = _seconds("broker_time") - _seconds(F.window("event_time", WINDOW).end) > LATE_AFTER_S
+    changes = (df.withColumn("late", late)
+               .groupBy("device_id", F.window("event_time", WINDOW).alias("window"))
+               .agg(F.count_if("late").alias("late_records"),
+                    F.avg(F.when(~F.col("late"), F.col("temperature"))).alias("average_on_time"),
+                    F.avg("temperature").alias("average_final"))
+               .where("late_records > 0"))
+    return flatten_window(changes, "device_id", ["late_records", "average_on_time", "average_final"])

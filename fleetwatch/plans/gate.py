@@ -12,6 +12,7 @@ from ..operators import sequences as seq
 from ..operators.folds import failover_fold, gate_fold
 from ..operators.forecast import forecast_series
 from ..operators.registry import parse_registry, unique_probes
+from ..operators.windows import WINDOW, flatten_window
 from .registry import PARSED_REGISTRY_CTE
 from ..session import prepare_session, shared_dir, work_dir
 from ..sinks.files import append_reading_log
@@ -187,6 +188,31 @@ def forecast_next_arima(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.col("forecast").alias("mean_forecast"))
 
 
+def gate_effect_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """20-minute averages over all readings and over those a gate on every gateway accepts."""
+    judged = gate_fold(readings(spark, base_dir))
+    t = F.col("temperature")
+    effect = judged.groupBy("gateway_id", F.window("probe_time", WINDOW).alias("window")).agg(
+        F.count(t).alias("readings"), F.count_if("accepted").alias("accepted"),
+        F.avg(t).alias("raw_average"), F.avg(F.when(F.col("accepted"), t)).alias("gated_average"))
+    return flatten_window(effect, "gateway_id",
+                          ["readings", "accepted", "raw_average", "gated_average"])
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each forecast model misses the next valid reading on average, per gateway."""
+    valid = readings(spark, base_dir).where(
+        F.col("read_ok") & F.col("raw_temperature").isNotNull() & ~F.isnan("raw_temperature"))
+    warm = gate.gate_off(valid, chunk_rows=CHUNK_ROWS).where(F.col("history").isNotNull())
+    h = F.col("history")
+    models = {"mean": F.col("forecast"), "naive": gate.naive_forecast(h), "ar1": gate.ar1_forecast(h),
+              "arima": arima_forecast_udf(h)}
+    misses = warm.select("gateway_id", *[F.abs(p - F.col("temperature")).alias(name)
+                                         for name, p in models.items()])
+    return misses.groupBy("gateway_id").agg(F.count(F.lit(1)).alias("forecasts"), *[
+        F.avg(name).alias(f"{name}_error") for name in models])
+
+
 # ---------------------------------------------------------------- failover
 
 def failover_timeline(spark: SparkSession, base_dir: str, model: str = "mean") -> DataFrame:
