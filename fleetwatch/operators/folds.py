@@ -3,8 +3,8 @@
 With the gate on, whether a reading enters the history depends on the verdict,
 which depends on the history: a sequential fold per gateway.  Rows are
 clustered by gateway and sorted by time inside each task, then streamed
-through ``mapInArrow`` or ``mapInPandas`` in Arrow batches while the fold state (ten values, or
-a 40-pin registry) is carried from batch to batch.  Memory stays bounded by one
+through ``mapInArrow`` while the fold state (ten values, or a 40-pin registry) is carried from
+batch to batch.  Memory stays bounded by one
 batch however long a gateway's series is; distinct gateways run in parallel.
 """
 
@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ids import sensor_uuid_text
 from .forecast import auto_arima_forecast
-from .gate import BACKUP, RECOVERY, GateFold, mean_of
+from .gate import BACKUP, FAILED, RECOVERY, GateFold, mean_of
 from .registry import ACTIVE, DETECTED, NOT_DETECTED, PASSIVE
 
 FORECASTERS = {"mean": mean_of, "auto_arima": auto_arima_forecast}
@@ -75,6 +75,12 @@ TIMELINE_SCHEMA = (
     "sensor_uuid string, temperature double, forecast double, verdict string, "
     "accepted boolean, action string, next_pin int, poll_delay_s int")
 
+TIMELINE_ARROW = pa.schema([
+    ("gateway_id", pa.int64()), ("cycle_no", pa.int64()), ("probe_time", pa.timestamp("us")),
+    ("read_pin", pa.int32()), ("sensor_uuid", pa.string()), ("temperature", pa.float64()),
+    ("forecast", pa.float64()), ("verdict", pa.string()), ("accepted", pa.bool_()),
+    ("action", pa.string()), ("next_pin", pa.int32()), ("poll_delay_s", pa.int32())])
+
 POLL_NORMAL, POLL_AFTER_SWAP, POLL_RECOVERY = 4, 2, 3
 
 
@@ -120,14 +126,96 @@ class Registry:
         return False
 
 
+def value_read(probe) -> float:
+    """t of a probe: its temperature, NaN if it has none, or the marker of a failed read."""
+    if probe is None or not probe["read_ok"]:
+        return FAILED
+    return math.nan if probe["temperature"] is None else float(probe["temperature"])
+
+
+class GateLoop:
+    """One gateway's gate, a cycle at a time; of several probes in a cycle the first counts."""
+
+    def __init__(self, gateway: int, forecaster=mean_of):
+        self.fold = GateFold(forecaster)
+
+    def step(self, cycle: int, probes: list, gated: bool) -> dict:
+        t = value_read(min(probes, key=lambda p: p["probe_id"]))
+        forecast, verdict, accepted = self.fold.step(t, gated)
+        return {"temperature": t, "forecast": forecast, "verdict": verdict, "accepted": accepted}
+
+    def snapshot(self) -> dict:
+        return {"history": self.fold.snapshot()}
+
+    def restore(self, saved: dict) -> None:
+        self.fold.restore(saved["history"])
+
+
+class FailoverLoop:
+    """One gateway's loop: read the active pin, judge the reading, swap to the standby."""
+
+    def __init__(self, gateway: int, forecaster=mean_of, registry: Registry | None = None):
+        self.gateway, self.fold = gateway, GateFold(forecaster)
+        self.registry = registry or Registry([])
+        self.started, self.read_pin = False, 0
+
+    def snapshot(self) -> dict:
+        return {"history": self.fold.snapshot(), "started": self.started, "read_pin": self.read_pin,
+                "pins": list(self.registry.pins.items())}
+
+    def restore(self, saved: dict) -> None:
+        self.fold.restore(saved["history"])
+        self.started, self.read_pin = saved["started"], saved["read_pin"]
+        self.registry.pins = dict(saved["pins"])
+
+    def step(self, cycle: int, probes: list, gated: bool) -> dict | None:
+        """What happened in one cycle; None while the gateway has no pin to read."""
+        scan: dict = {}
+        reads: dict = {}
+        for p in sorted(probes, key=lambda p: p["probe_id"]):
+            if scan.get(p["pin"]) != DETECTED:
+                scan[p["pin"]] = DETECTED if p["scan_ok"] else NOT_DETECTED
+            reads.setdefault(p["pin"], p)
+
+        def new_id(pin: int) -> str:
+            return sensor_uuid_text(self.gateway, pin, cycle)
+
+        registry = self.registry
+        if not self.started:
+            registry.reconcile(scan, new_id)
+            registry.activate_first()
+            self.started = True
+        pin = self.read_pin = registry.active_pin() or self.read_pin
+        if not pin:
+            self.started = False
+            return None
+        t = value_read(reads.get(pin))
+        uuid = (registry.pins[pin][2] or "").strip() if pin in registry.pins else ""
+        forecast, verdict, accepted = self.fold.step(t, gated)
+        action, delay = "none", POLL_NORMAL
+        if gated and verdict == BACKUP:
+            registry.reconcile(scan, new_id)
+            standby = registry.backup_pin()
+            if standby:
+                registry.deactivate(pin)
+                registry.activate(standby)
+                action, delay = "swap", POLL_AFTER_SWAP
+            else:
+                action, delay = "no_standby", POLL_RECOVERY
+        elif gated and verdict == RECOVERY:
+            action, delay = "recovery", POLL_RECOVERY
+        return {"read_pin": pin, "sensor_uuid": uuid, "temperature": t, "forecast": forecast,
+                "verdict": verdict, "accepted": accepted, "action": action,
+                "next_pin": registry.active_pin() or pin, "poll_delay_s": delay}
+
+
 def failover_fold(cycles: DataFrame, registries: DataFrame, gate_flags: DataFrame,
-                  new_id_fn, model: str = "mean") -> DataFrame:
+                  model: str = "mean") -> DataFrame:
     """Replay the read-gate-failover loop of every gateway.
 
     ``cycles``: gateway_id, cycle_no, probe_time, probes (array of pin,
-    scan_ok, read_ok, temperature).  ``registries``: gateway_id, registry
-    (array of pin, detection, status, uuid).  ``new_id_fn(gateway, pin, cycle)``
-    gives a detected sensor's identity.
+    scan_ok, read_ok, temperature, probe_id).  ``registries``: gateway_id, registry
+    (array of pin, detection, status, uuid).
     """
     forecaster = FORECASTERS[model]
     reg_rows = registries.select(
@@ -140,70 +228,21 @@ def failover_fold(cycles: DataFrame, registries: DataFrame, gate_flags: DataFram
     flags = gate_flags.select("gateway_id", "gate_enabled")
     both = reg_rows.unionByName(cyc_rows).join(flags, "gateway_id", "left")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gid, registry, fold, started, read_pin = None, None, None, False, 0
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loop = None
+        for batch in batches:
             out = []
-            for row in pdf.itertuples(index=False):
-                if row.gateway_id != gid:
-                    gid, registry, fold, started, read_pin = row.gateway_id, None, GateFold(forecaster), False, 0
-                if row.kind == 0:
-                    registry = Registry(row.registry if row.registry is not None else [])
-                    continue
-                if registry is None:
-                    registry = Registry([])
-                gate_on = True if row.gate_enabled is None or pd.isna(row.gate_enabled) else bool(row.gate_enabled)
-                probes = list(row.probes) if row.probes is not None else []
-                scan: dict = {}
-                reads: dict = {}
-                for p in sorted(probes, key=lambda r: r["probe_id"]):
-                    pin = int(p["pin"])
-                    det = DETECTED if p["scan_ok"] else NOT_DETECTED
-                    if scan.get(pin) != DETECTED:
-                        scan[pin] = det
-                    reads.setdefault(pin, p)
-                cycle = int(row.cycle_no)
-
-                def new_id(pin, _c=cycle, _g=int(row.gateway_id)):
-                    return new_id_fn(_g, pin, _c)
-
-                if not started:
-                    registry.reconcile(scan, new_id)
-                    registry.activate_first()
-                    started = True
-                active = registry.active_pin()
-                if active:
-                    read_pin = active
-                if not read_pin:
-                    started = False
+            for row in batch.to_pylist():
+                if loop is None or loop.gateway != row["gateway_id"]:
+                    loop = FailoverLoop(row["gateway_id"], forecaster)
+                if row["kind"] == 0:
+                    loop.registry = Registry(row["registry"])
                     continue
-                probe = reads.get(read_pin)
-                if probe is not None and probe["read_ok"]:
-                    t = probe["temperature"]
-                    t = float("nan") if t is None else float(t)
-                else:
-                    t = 999.0
-                v = registry.pins.get(read_pin)
-                uuid = (v[2] or "").strip() if v else ""
-                forecast, verdict, accepted = fold.step(t, gate_on)
-                action, delay = "none", POLL_NORMAL
-                if gate_on and verdict == BACKUP:
-                    registry.reconcile(scan, new_id)
-                    backup = registry.backup_pin()
-                    if backup:
-                        registry.deactivate(read_pin)
-                        registry.activate(backup)
-                        action, delay = "swap", POLL_AFTER_SWAP
-                    else:
-                        action, delay = "no_standby", POLL_RECOVERY
-                elif gate_on and verdict == RECOVERY:
-                    action, delay = "recovery", POLL_RECOVERY
-                nxt = registry.active_pin() or read_pin
-                out.append((row.gateway_id, cycle, row.probe_time, read_pin, uuid, t, forecast,
-                            verdict, accepted, action, nxt, delay))
-            yield pd.DataFrame(out, columns=[
-                "gateway_id", "cycle_no", "probe_time", "read_pin", "sensor_uuid", "temperature",
-                "forecast", "verdict", "accepted", "action", "next_pin", "poll_delay_s"])
-
-    return _clustered(both, ["kind", "probe_time", "cycle_no"]).mapInPandas(run, TIMELINE_SCHEMA)
-
+                gated = row["gate_enabled"] is not False
+                happened = loop.step(row["cycle_no"], row["probes"], gated)
+                if happened:
+                    out.append({**{c: row[c] for c in ("gateway_id", "cycle_no", "probe_time")},
+                                **happened})
+            yield pa.RecordBatch.from_pylist(out, TIMELINE_ARROW)
+
+    return _clustered(both, ["kind", "probe_time", "cycle_no"]).mapInArrow(run, TIMELINE_SCHEMA)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from ..functions.ids import sensor_uuid_text
 from ..operators import gate
 from ..operators import sequences as seq
 from ..operators.folds import failover_fold, gate_fold
@@ -224,7 +223,7 @@ def failover_timeline(spark: SparkSession, base_dir: str, model: str = "mean") -
     regs = registry.groupBy("gateway_id").agg(
         F.collect_list(F.struct("pin", "detection", "status", "uuid")).alias("registry"))
     flags = read_table(spark, base_dir, "gateways")
-    return failover_fold(cycles, regs, flags, sensor_uuid_text, model)
+    return failover_fold(cycles, regs, flags, model)
 
 
 def failover_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:

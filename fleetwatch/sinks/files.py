@@ -6,6 +6,7 @@ retried job never leaves half of an old snapshot mixed with a new one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +46,30 @@ def reading_log_lines(readings: DataFrame, time_col: str = "probe_time",
         .alias("line"))
 
 
+def fleet_log_lines(readings: DataFrame) -> DataFrame:
+    """(gated, line) of readings; a trailing field names the gateway, as one log serves a fleet."""
+    return reading_log_lines(readings).select(
+        "gated", F.concat("line", F.lit("|"), F.col("gateway_id").cast("string")).alias("line"))
+
+
+def write_reading_log(readings: DataFrame, path: str) -> None:
+    """Write one batch's released readings under ``path/gated=<bool>/``; a replay replaces them."""
+    fleet_log_lines(readings).write.mode("overwrite").partitionBy("gated").text(path)
+
+
 def append_reading_log(readings: DataFrame, path: str) -> None:
-    """Append released readings to the gated or raw log of their gateway.
+    """Append released readings to the log under ``path/gated=<bool>/``.
 
-    Files go under ``path/gated=<bool>/``; each line keeps its gateway id as a
-    trailing field so that one log serves a whole fleet.
+    Lines that the log already holds are left out, so a job may run again.
     """
-    lines = reading_log_lines(readings).select(
-        "gated", F.concat("line", F.lit("|"), F.col("gateway_id").cast("string")).alias("line"))
+    lines = fleet_log_lines(readings)
+    try:
+        known = lines.sparkSession.read.text(path).select(
+            F.col("gated").cast("boolean").alias("gated"), F.col("value").alias("line"))
+        lines = lines.join(known, ["gated", "line"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     lines.write.mode("append").partitionBy("gated").text(path)
 
 

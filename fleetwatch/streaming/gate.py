@@ -1,99 +1,178 @@
-"""The quality gate on a stream of probes, per gateway, in any arrival order.
-
-Probes arrive out of order (landing lags reach hours).  Each gateway's state
-holds its ten latest accepted values and a buffer of readings not yet judged.
-A reading is judged only once the event-time watermark has passed it, so every
-earlier reading of the gateway has arrived; buffered readings are then judged
-in ``(probe_time, cycle_no)`` order with the same step function as the batch
-fold.  An event-time timeout wakes a gateway when the watermark passes its
-oldest buffered reading, even if no new rows arrive for it.  State lives in the
-checkpoint, so a restarted query continues where it stopped.
-
-A probe row with a negative ``probe_id`` is a closing marker: it moves event
-time forward (so a finite replay can release its last readings) and is never
-judged itself.
+"""The quality gate and the failover loop on a stream of probes, in any arrival order.
+
+Probes arrive out of order (landing lags reach hours).  Each gateway's state holds its
+loop (the latest accepted values, for failover its registry too) and the cycles not yet
+run.  A cycle runs only once the event-time watermark has passed it, so every earlier
+probe of the gateway has arrived; an event-time timeout wakes a gateway when that
+happens without new rows.  State lives in the checkpoint, so a restarted query continues
+where it stopped.
+
+The newest cycles stay held while more input may come.  When the input has ended,
+``rows_at_end`` runs them from the saved state, which it leaves as it is.
+
+A reading that is accepted releases the tenth accepted one before it for the reading log:
+its row carries that one's time and value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import math
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.gate import GateFold, reading_value
-from ..operators.registry import active_pins
+from ..operators.folds import FailoverLoop, GateLoop, Registry
+from ..operators.gate import HISTORY
+from ..operators.registry import active_pins, split_registry_lines
 
-OUTPUT_SCHEMA = ("gateway_id bigint, cycle_no bigint, probe_time timestamp, temperature double, "
-                 "forecast double, warm boolean, verdict string, accepted boolean, gated boolean")
-STATE_SCHEMA = ("history array<double>, buf_time array<bigint>, buf_cycle array<bigint>, "
-                "buf_probe array<bigint>, buf_t array<double>, gated boolean")
-DELAY = "7 hours"
+#: How much later than a newer one a probe may arrive; one that comes later still is lost.
+DELAY = "1 day"
 
+GATE_COLUMNS = "temperature double, forecast double, verdict string, accepted boolean"
+FAILOVER_COLUMNS = ("read_pin int, sensor_uuid string, " + GATE_COLUMNS
+                    + ", action string, next_pin int, poll_delay_s int")
+ROW = ("gateway_id bigint, cycle_no bigint, probe_time timestamp, {}, gated boolean, warm boolean, "
+       "released_time timestamp, released_temperature double")
+STATE = "loop string, held string"
+PROBE = ["probe_id", "pin", "scan_ok", "read_ok", "temperature"]
 
-def reading_stream(probes: DataFrame, registry: DataFrame, gateways: DataFrame,
-                   delay: str = DELAY) -> DataFrame:
-    """Active-pin readings of a probe stream, with an event-time watermark."""
-    timed = probes.withColumn("event_time", F.col("probe_time").cast("timestamp"))
-    timed = timed.withWatermark("event_time", delay)
-    ap = (active_pins(registry).where(F.col("active_pin") > 0)
-          .select("gateway_id", F.col("active_pin").alias("pin")))
-    flags = gateways.select("gateway_id", "gate_enabled")
-    return (timed.join(ap, ["gateway_id", "pin"])
-            .join(flags, "gateway_id", "left")
-            .select("gateway_id", "cycle_no", "probe_id", "event_time",
-                    reading_value().alias("temperature"),
-                    F.coalesce("gate_enabled", F.lit(True)).alias("gate_enabled")))
-
-
-def _judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    gateway = int(key[0])
-    if state.exists:
-        history, b_time, b_cycle, b_probe, b_t, gated = state.get
-        buffer = {int(c): (int(tm), int(p), float(t))
-                  for tm, c, p, t in zip(b_time, b_cycle, b_probe, b_t)}
-        gated = True if gated is None else bool(gated)
-    else:
-        history, buffer, gated = [], {}, True
-    for pdf in batches:
-        times = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-        for tm, c, p, t, g in zip(times, pdf["cycle_no"], pdf["probe_id"],
-                                  pdf["temperature"].to_numpy(dtype=float, na_value=np.nan),
-                                  pdf["gate_enabled"]):
-            gated = bool(g)
-            if int(p) < 0:
+
+class GatewayState:
+    """A gateway's loop and the cycles it has not run yet, kept as JSON between batches."""
+
+    def __init__(self, gateway: int, make_loop: Callable, saved: tuple[str, str] | None = None):
+        self.gateway, self.loop = gateway, make_loop(gateway)
+        self.accepted_at: list[int] = []
+        self.held: dict[int, dict] = {}
+        self.lines: dict[int, list] = {}
+        if saved:
+            loop = json.loads(saved[0])
+            self.loop.restore(loop["loop"])
+            self.accepted_at, self.lines = loop["accepted_at"], dict(loop["lines"])
+            self.held = dict(json.loads(saved[1]))
+
+    def saved(self) -> tuple[str, str]:
+        return (json.dumps({"loop": self.loop.snapshot(), "accepted_at": self.accepted_at,
+                            "lines": list(self.lines.items())}), json.dumps(list(self.held.items())))
+
+    def add(self, rows: pd.DataFrame) -> None:
+        """Hold new probes, each probe_id once, and keep the last registry line of every pin."""
+        for r in rows.to_dict("records"):
+            if not pd.isna(r.get("line_no")):
+                pin, line_no = int(r["pin"]), int(r["line_no"])
+                if pin not in self.lines or self.lines[pin][0] < line_no:
+                    self.lines[pin] = [line_no, r["detection"], r["status"], r["uuid"]]
                 continue
-            old = buffer.get(int(c))
-            if old is None or int(p) < old[1]:
-                buffer[int(c)] = (int(tm), int(p), float(t))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((v[0], c) for c, v in buffer.items() if v[0] <= watermark_us)
-    fold = GateFold()
-    fold.restore(history)
-    out = []
-    for tm, c in ready:
-        t = buffer.pop(c)[2]
-        p, verdict, accepted = fold.step(t, gated)
-        out.append((gateway, c, pd.Timestamp(tm, unit="us"), t, p, p is not None, verdict,
-                    accepted, gated))
-    if buffer:
-        oldest = min(v[0] for v in buffer.values())
-        state.setTimeoutTimestamp(oldest // 1000 + 1)
-    items = sorted(buffer.items())
-    state.update((fold.snapshot(), [v[0] for _, v in items], [c for c, _ in items],
-                  [v[1] for _, v in items], [v[2] for _, v in items], gated))
-    if out:
-        yield pd.DataFrame(out, columns=["gateway_id", "cycle_no", "probe_time", "temperature",
-                                         "forecast", "warm", "verdict", "accepted", "gated"])
-
-
-def gate_stream(readings: DataFrame) -> DataFrame:
-    """Verdict rows, emitted once each reading is judged (append mode)."""
-    judged = readings.groupBy("gateway_id").applyInPandasWithState(
-        _judge, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    nan = F.lit(float("nan"))  # pandas hands NaN over as null
-    return (judged.withColumn("temperature", F.coalesce("temperature", nan))
-            .withColumn("forecast", F.when(F.col("warm"), F.coalesce("forecast", nan))).drop("warm"))
+            time = r["event_time"].value // 1000
+            cycle = self.held.setdefault(int(r["cycle_no"]), {"time": time, "probes": {}})
+            cycle["time"], cycle["gated"] = min(time, cycle["time"]), r["gate_enabled"] is not False
+            t = r["temperature"]
+            cycle["probes"][str(int(r["probe_id"]))] = [
+                int(r["probe_id"]), int(r["pin"]), bool(r["scan_ok"]), bool(r["read_ok"]),
+                None if pd.isna(t) else float(t)]
+
+    def run(self, until: float = math.inf) -> Iterator[dict]:
+        """Run the cycles up to a time (microseconds), in order."""
+        ready = sorted((c["time"], no) for no, c in self.held.items() if c["time"] <= until)
+        if ready and self.lines:
+            # From its first cycle on, the loop itself keeps the registry.
+            self.loop.registry = Registry([
+                {"pin": pin, "detection": d, "status": s, "uuid": u}
+                for pin, (_, d, s, u) in self.lines.items()])
+            self.lines = {}
+        for time, no in ready:
+            cycle = self.held.pop(no)
+            probes = [dict(zip(PROBE, p)) for p in cycle["probes"].values()]
+            oldest = self.loop.fold.snapshot()[:1]
+            happened = self.loop.step(no, probes, cycle["gated"])
+            if happened is None:
+                continue
+            released = (None, None)
+            if happened["accepted"]:
+                if len(self.accepted_at) == HISTORY:
+                    released = (pd.Timestamp(self.accepted_at.pop(0), unit="us"), oldest[0])
+                self.accepted_at.append(time)
+            yield {"gateway_id": self.gateway, "cycle_no": no, "probe_time": pd.Timestamp(time, unit="us"),
+                   **happened, "gated": cycle["gated"], "warm": happened["forecast"] is not None,
+                   "released_time": released[0], "released_temperature": released[1]}
+
+
+def columns_of(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
+def with_nan(rows: DataFrame) -> DataFrame:
+    """pandas hands NaN over as null; tell the two apart again."""
+    nan = F.lit(math.nan)
+    return rows.withColumns({
+        "temperature": F.coalesce("temperature", nan),
+        "forecast": F.when(F.col("warm"), F.coalesce("forecast", nan)),
+        "released_temperature": F.when(F.col("released_time").isNotNull(),
+                                       F.coalesce("released_temperature", nan))}).drop("warm")
+
+
+def run_loops(rows: DataFrame, make_loop: Callable, columns: str) -> DataFrame:
+    """One row for every cycle that a gateway's loop has run (append mode)."""
+    schema = ROW.format(columns)
+
+    def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        gateway = GatewayState(int(key[0]), make_loop, state.get if state.exists else None)
+        for batch in batches:
+            gateway.add(batch)
+        watermark = state.getCurrentWatermarkMs()
+        out = list(gateway.run(watermark * 1000))
+        if gateway.held:
+            oldest = min(c["time"] for c in gateway.held.values())
+            state.setTimeoutTimestamp(max(oldest // 1000, watermark) + 1)
+        state.update(gateway.saved())
+        if out:
+            yield pd.DataFrame(out, columns=columns_of(schema))
+
+    return with_nan(rows.groupBy("gateway_id").applyInPandasWithState(
+        advance, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def rows_at_end(state: DataFrame, make_loop: Callable, columns: str) -> DataFrame:
+    """The rows of the cycles still held, from the query's state as Spark's reader gives it."""
+    schema = ROW.format(columns)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for gateway, loop, held in zip(batch["gateway_id"], batch["loop"], batch["held"]):
+                out = list(GatewayState(int(gateway), make_loop, (loop, held)).run())
+                if out:
+                    yield pd.DataFrame(out, columns=columns_of(schema))
+
+    return with_nan(state.select("key.gateway_id", "value.groupState.loop", "value.groupState.held")
+                    .mapInPandas(finish, schema))
+
+
+def with_switch(probes: DataFrame, gateways: DataFrame) -> DataFrame:
+    flags = gateways.select("gateway_id", F.coalesce("gate_enabled", F.lit(True)).alias("gate_enabled"))
+    return probes.withColumn("event_time", F.col("probe_time").cast("timestamp")).join(
+        flags, "gateway_id", "left").select("gateway_id", "cycle_no", "event_time", *PROBE, "gate_enabled")
+
+
+def gate_input(probes: DataFrame, registry: DataFrame, gateways: DataFrame,
+               delay: str = DELAY) -> DataFrame:
+    """The probes of every gateway's active pin, with an event-time watermark."""
+    active = active_pins(registry).where("active_pin > 0").select(
+        "gateway_id", F.col("active_pin").alias("pin"))
+    return with_switch(probes.join(active, ["gateway_id", "pin"]), gateways).withWatermark(
+        "event_time", delay)
+
+
+def failover_input(probes: DataFrame, registry_lines: DataFrame, gateways: DataFrame,
+                   delay: str = DELAY) -> DataFrame:
+    """All probes and the lines of the registry files, which start each gateway's registry."""
+    lines = split_registry_lines(registry_lines).where("valid").select(
+        "gateway_id", "pin", "line_no", "detection", "status", "uuid")
+    return with_switch(probes, gateways).unionByName(lines, allowMissingColumns=True).withWatermark(
+        "event_time", delay)
+
+
+LOOPS = {"gate": (GateLoop, GATE_COLUMNS), "failover": (FailoverLoop, FAILOVER_COLUMNS)}
