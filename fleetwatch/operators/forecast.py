@@ -47,8 +47,8 @@ def choose_differencing(x: np.ndarray) -> int:
     return d
 
 
-def _fit_arma(y: np.ndarray, p: int, q: int, with_mean: bool):
-    """Conditional least squares ARMA(p, q) fit; returns (forecast, aicc) or None."""
+def _fit_arma(y: np.ndarray, p: int, q: int, with_mean: bool, start: int):
+    """Least squares ARMA(p, q) fit to the values from ``start`` on; (forecast, aicc) or None."""
     n = len(y)
     if q > 0:
         m = min(max(p + q + 1, 2), n // 2)
@@ -61,7 +61,6 @@ def _fit_arma(y: np.ndarray, p: int, q: int, with_mean: bool):
         resid[m:] = y[m:] - x0 @ beta
     else:
         resid = np.zeros(n)
-    start = max(p, q)
     if n - start < p + q + 2:
         return None
     cols = []
@@ -106,16 +105,17 @@ def auto_arima_forecast(values) -> float:
         return float(x.mean())
     d = choose_differencing(x)
     y = np.diff(x, n=d) if d else x
-    best = None
-    for p in range(MAX_ORDER + 1):
-        for q in range(MAX_ORDER + 1):
-            for with_mean in ((True,) if d == 0 else (False, True)):
-                fit = _fit_arma(y, p, q, with_mean)
-                if fit is not None and math.isfinite(fit[0]) and (best is None or fit[1] < best[1]):
-                    best = fit
-    if best is None:
+    orders = [(p, q, with_mean) for p in range(MAX_ORDER + 1) for q in range(MAX_ORDER + 1)
+              for with_mean in ((True,) if d == 0 else (False, True))]
+    # AICc compares models only over the same values; the chosen one is fitted to all it can use.
+    fits = [(fit[1], order, fit[0]) for order in orders
+            if (fit := _fit_arma(y, *order, start=MAX_ORDER)) and math.isfinite(fit[0])]
+    if not fits:
         return float(x.mean())
-    step = best[0]
+    _, order, step = min(fits)
+    whole = _fit_arma(y, *order, start=max(order[:2]))
+    if whole and math.isfinite(whole[0]):
+        step = whole[0]
     if d == 0:
         return step
     return float(x[-1] + step)
