@@ -141,9 +141,20 @@ def failed_read_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ gate switched on
 
 def gated(spark: SparkSession, base_dir: str, model: str = "mean") -> DataFrame:
-    """Verdicts with each gateway's gate switch honoured (a recurrence per gateway)."""
+    """Verdicts with each gateway's gate switch honoured.
+
+    With the gate on they are a recurrence per gateway.  With it off every reading is
+    accepted, so the mean forecast is a window and a long history is shared out over tasks.
+    """
     flags = read_table(spark, base_dir, "gateways").select("gateway_id", "gate_enabled")
-    return gate_fold(readings(spark, base_dir), flags, model)
+    if model != "mean":
+        return gate_fold(readings(spark, base_dir), flags, model)
+    rows = seq.computed_once(readings(spark, base_dir).join(flags, "gateway_id", "left"))
+    gate_on = F.coalesce("gate_enabled", F.lit(True))
+    judged = gate_fold(rows.where(gate_on).drop("gate_enabled"))
+    open_gate = gate.gate_off(rows.where(~gate_on), chunk_rows=CHUNK_ROWS).withColumns(
+        {"accepted": F.lit(True), "gated": F.lit(False)})
+    return judged.unionByName(open_gate.select(judged.columns))
 
 
 def released(verdicts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.folds import FailoverLoop, Registry
+from fleetwatch.operators.folds import FailoverLoop, Registry, gate_fold
 from fleetwatch.plans import gate, streams
 from fleetwatch.session import work_dir
 from fleetwatch.sources.tables import read_table
@@ -91,3 +91,15 @@ def test_late_probe_is_put_in_order(spark):
     got = streams.stream_gate_job(spark, folder, max_files_per_trigger=4)
     assert texts(got) == texts(gate.gate_readings_job(spark, folder).select(*got.columns))
     assert got.count() == 13
+
+
+@pytest.mark.parametrize("switch", [True, False, None])
+def test_open_gates_equal_the_fold(spark, data_dir, switch):
+    source, folder = f"{data_dir}/sf0.001", work_dir(spark, "switch_test")
+    for name in ("registry_lines", "pin_probes"):
+        read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
+    flags = read_table(spark, source, "gateways").withColumn(
+        "gate_enabled", F.lit(switch).cast("boolean"))
+    flags.write.parquet(f"{folder}/gateways.parquet")
+    got = gate.gated(spark, folder)
+    assert texts(got) == texts(gate_fold(gate.readings(spark, folder), flags)) != []
