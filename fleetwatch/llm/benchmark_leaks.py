@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import text_or_empty, text_slices, without
+from .tables import text_or_empty, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -188,5 +188,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without a doc_id stay."""
-    return without(docs, find_leaks(docs, items))
+    """``docs`` without the rows whose text holds a benchmark item, whatever their doc_id."""
+    leaks = find_leaks(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
+    gone = leaks.select(F.col("doc_id").alias("leaked_text")).distinct()
+    return docs.join(gone, F.xxhash64(docs["text"]) == gone["leaked_text"], "left_anti")

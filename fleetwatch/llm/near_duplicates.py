@@ -118,8 +118,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without the documents that nearly repeat one of a smaller doc_id.
+    """One row of each group of near-duplicates: that of the smallest doc_id.
 
-    Rows without a doc_id stay.  All columns are returned as they are.
+    Rows are told apart even if they share a doc_id or have none; the latter come last.
+    All columns are returned as they are.
     """
-    return without(docs, near_duplicate_groups(docs, n).where("doc_id != component_id"))
+    # Stored, as the numbers would differ if the rows were computed again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"),
+                              F.struct("*").alias("row")), "numbered_documents")
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"),
+                     F.xxhash64("row.text").alias("version"), "number")
+    groups = near_duplicate_groups(rows.select(order.alias("doc_id"), F.col("row.text").alias("text")), n)
+    others = groups.where("doc_id != component_id").select("doc_id.number")
+    return without(rows, others, "number").select("row.*")

@@ -135,3 +135,14 @@ def test_near_duplicate_groups_equal_brute_force(spark):
 def test_some_mask_ignores_any_two_bits(bits):
     flipped = sum({1 << b for b in bits})
     assert any(m & flipped == 0 for m in near_duplicates.covering_masks())
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rnd = random.Random(6)
+    a, b, c, d = (prose(rnd, 60) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], DOCS + ", `a.b` string").repartition(3)
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted(
+        [(1, a), (5, b), (7, c), (0, d)])

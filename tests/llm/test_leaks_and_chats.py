@@ -32,7 +32,7 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert found == {(1, 0), (2, 1), (3, 2), (9, 3), (None, 0)}
     kept = benchmark_leaks.without_leaks(table, bench)
     assert kept.columns == table.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 5, 6, 7, 8]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [4, 5, 5, 6, 7, 8]
     assert benchmark_leaks.find_leaks(table, bench.limit(0)).count() == 0
     assert benchmark_leaks.find_leaks(table.limit(0), bench).count() == 0
 
@@ -74,3 +74,14 @@ def test_snapshots_collapse_to_the_longest_conversation(spark):
     assert texts[7].count("<|im_end|>") == 600 and texts[7].index("turn 299<") < texts[7].index("turn 300<")
     assert texts[8] == "<|im_start|>user\n<|im_end|>\n"
     assert conversations.format_conversations(table.limit(0)).count() == 0
+
+
+def test_only_rows_with_a_leak_go_whatever_their_id(spark):
+    item = "which of these seven sensors reads the highest value at noon"
+    rows = [(1, f"so {item} then"), (1, "clean text under the same id"), (None, item),
+            (None, "clean text without an id"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    kept = benchmark_leaks.without_leaks(docs, items).collect()
+    assert sorted(r.text or "" for r in kept) == [
+        "", "clean text under the same id", "clean text without an id"]
