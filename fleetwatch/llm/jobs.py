@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..session import prepare_session, work_dir
 from ..sources.tables import read_table
 from . import (benchmark_leaks, conversations, line_blocks, near_duplicates, packing, page_text,
-               quality_model, quality_rules, repeated_strings, token_files)
+               quality_model, quality_rules, repeated_strings, target_sampling, token_files)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,9 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = page_text.extract_text(table(spark, base_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def target_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of those drawn by it."""
+    return target_sampling.resample(table(spark, base_dir, "documents"),
+                                    table(spark, base_dir, "benchmark"))
