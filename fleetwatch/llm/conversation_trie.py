@@ -240,21 +240,20 @@ def end_digests(paths: DataFrame) -> DataFrame:
     and written in many tasks, whatever their node; only the text is read in one go.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, first, ids, size = None, None, [], 0
-
-        def written() -> Iterator[pa.RecordBatch]:
-            if ids:
-                yield pa.record_batch({"node_id": pa.array([node], pa.binary()), "first": [first],
-                                       "ids": [",".join(ids)]})
-
+        node, first, ids, size, done = None, None, [], 0, []
         for batch in batches:
             for end_id, conv_id in zip(*(c.to_pylist() for c in batch.columns)):
                 if end_id != node or size > TEXT_BYTES:
-                    yield from written()
+                    if ids:
+                        done.append((node, first, ",".join(ids)))
                     node, first, ids, size = end_id, conv_id, [], 0
                 ids.append(str(conv_id))
                 size += len(ids[-1]) + 1
-        yield from written()
+            if done:
+                yield pa.record_batch(list(zip(*done)), ["node_id", "first", "ids"])
+                done = []
+        if ids:
+            yield pa.record_batch([[node], [first], [",".join(ids)]], ["node_id", "first", "ids"])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, so_far, done = None, None, []

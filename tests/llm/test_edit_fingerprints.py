@@ -45,7 +45,7 @@ def test_likeness_follows_the_edits():
     assert share(lambda t: prose(rnd, 1500, "abcdefghij ")) < 0.1
 
 
-def test_search_finds_edited_copies_only(spark):
+def test_search_equals_comparing_all_fingerprints(spark):
     rnd = random.Random(7)
     texts = [prose(rnd, 2000, "abcdefghij ") for _ in range(30)]
     docs = [(k, t, 1) for k, t in enumerate(texts)] + [(0, texts[0], 1), (None, None, 1), (40, "", 1)]
@@ -56,8 +56,12 @@ def test_search_finds_edited_copies_only(spark):
     assert known.count() == 33 and marks[None] == marks[40] == bytes(edits.SLOTS)
     asked = edits.with_fingerprints(spark.createDataFrame(
         [(t[:900] + "x" + t[900:],) for t in texts[:10]] + [(prose(rnd, 2000),)], "text string"), mark="text")
-    found = edits.find_alike(asked, known).collect()
-    assert len(found) >= 9 and all(r.likeness >= edits.LIKE for r in found)
-    order = [bytes(r.mark) for r in asked.collect()]
-    assert all(bytes(r.mark) == marks[order.index(bytes(r.query_mark))] for r in found)
+    found = [(bytes(r.query_mark), bytes(r.mark)) for r in edits.find_alike(asked, known).collect()]
+
+    def like(a, b):
+        return (np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).mean() >= edits.LIKE
+
+    queries = [bytes(r.mark) for r in asked.collect()]
+    assert len(found) == len(set(found)) >= 5
+    assert set(found) == {(a, b) for a in queries for b in marks.values() if like(a, b)}
     assert edits.find_alike(asked.limit(0), known).count() == 0
