@@ -1,17 +1,16 @@
 """Per-gateway recurrences: the gated quality check and the failover loop.
 
 With the gate on, whether a reading enters the history depends on the verdict,
-which depends on the history: a sequential fold per gateway.  Rows are
-clustered by gateway and sorted by time inside each task, then streamed
-through ``mapInArrow`` while the fold state (ten values, or a 40-pin registry) is carried from
-batch to batch.  Memory stays bounded by one
-batch however long a gateway's series is; distinct gateways run in parallel.
+which depends on the history: a sequential fold per gateway.  ``segments`` runs
+such folds, several tasks sharing a gateway with a long history.  Memory stays
+bounded by one batch, as only the fold's state (ten values, or a 40-pin registry)
+is carried on.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import sensor_uuid_text
 from .forecast import auto_arima_forecast
-from .gate import BACKUP, FAILED, RECOVERY, GateFold, mean_of
+from .gate import BACKUP, FAILED, RECOVERY, GateFold, mean_of, reading_bucket
 from .registry import ACTIVE, DETECTED, NOT_DETECTED, PASSIVE
+from .segments import SEGMENT_ROWS, WARM_UP, replay
 
 FORECASTERS = {"mean": mean_of, "auto_arima": auto_arima_forecast}
 
@@ -29,15 +29,36 @@ GATE_SCHEMA = ("gateway_id bigint, cycle_no bigint, pin int, probe_time timestam
                "gated boolean")
 
 
-def _clustered(df: DataFrame, order) -> DataFrame:
-    return df.repartition("gateway_id").sortWithinPartitions("gateway_id", *order)
+class GateReplay:
+    """The gate over a gateway's readings, a batch at a time."""
 
+    def __init__(self, forecaster=mean_of):
+        self.fold = GateFold(forecaster)
+
+    def run(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        temps, gates = (rows.column(c).to_pylist() for c in ("temperature", "gate_enabled"))
+        forecast, verdict, accepted = zip(*map(self.fold.step, temps, gates))
+        # Arrow keeps NaN apart from null, which a pandas column would not.
+        return pa.record_batch({
+            **{c: rows.column(c) for c in ("gateway_id", "cycle_no", "pin", "probe_time")},
+            "temperature": pa.array([math.nan if t is None else t for t in temps], pa.float64()),
+            "forecast": pa.array(forecast, pa.float64()), "verdict": pa.array(verdict, pa.string()),
+            "accepted": pa.array(accepted, pa.bool_()), "gated": rows.column("gate_enabled")})
+
+    def snapshot(self) -> str:
+        return json.dumps(self.fold.snapshot())
+
+    def restore(self, state: str) -> None:
+        self.fold.restore(json.loads(state))
 
-def gate_fold(readings: DataFrame, gate_flags: DataFrame | None = None,
-              model: str = "mean") -> DataFrame:
+
+def gate_fold(readings: DataFrame, gate_flags: DataFrame | None = None, model: str = "mean",
+              sizes: DataFrame | None = None, segment_rows: int = SEGMENT_ROWS,
+              warm_up: int = WARM_UP) -> DataFrame:
     """Run the gate over readings (gateway_id, cycle_no, pin, probe_time, temperature).
 
-    ``gate_flags`` has (gateway_id, gate_enabled); a missing flag means on.
+    ``gate_flags`` has (gateway_id, gate_enabled); a missing flag means on.  ``sizes``
+    (gateway_id, n) may tell how many readings a gateway has at most.
     """
     forecaster = FORECASTERS[model]
     df = readings.select("gateway_id", "cycle_no", "pin", "probe_time", "temperature")
@@ -46,26 +67,8 @@ def gate_fold(readings: DataFrame, gate_flags: DataFrame | None = None,
     else:
         df = df.withColumn("gate_enabled", F.lit(True))
     df = df.withColumn("gate_enabled", F.coalesce("gate_enabled", F.lit(True)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, fold = None, None
-        for batch in batches:
-            gateways, temps, gates = (batch.column(c).to_pylist() for c in (
-                "gateway_id", "temperature", "gate_enabled"))
-            steps = []
-            for gateway, t, gate in zip(gateways, temps, gates):
-                if gateway != current:
-                    current, fold = gateway, GateFold(forecaster)
-                steps.append(fold.step(t, gate))
-            forecast, verdict, accepted = zip(*steps) if steps else ((), (), ())
-            # Arrow keeps NaN apart from null, which a pandas column would not.
-            yield pa.record_batch({
-                **{c: batch.column(c) for c in ("gateway_id", "cycle_no", "pin", "probe_time")},
-                "temperature": pa.array([math.nan if t is None else t for t in temps], pa.float64()),
-                "forecast": pa.array(forecast, pa.float64()), "verdict": pa.array(verdict, pa.string()),
-                "accepted": pa.array(accepted, pa.bool_()), "gated": batch.column("gate_enabled")})
-
-    return _clustered(df, ["probe_time", "cycle_no"]).mapInArrow(run, GATE_SCHEMA)
+    return replay(df, lambda gateway: GateReplay(forecaster), GATE_SCHEMA, reading_bucket(),
+                  sizes, segment_rows=segment_rows, warm_up=warm_up)
 
 
 # ------------------------------------------------------------------ failover
@@ -209,40 +212,45 @@ class FailoverLoop:
                 "next_pin": registry.active_pin() or pin, "poll_delay_s": delay}
 
 
+class FailoverReplay:
+    """The failover loop over a gateway's cycles, a batch at a time."""
+
+    def __init__(self, gateway: int, forecaster=mean_of):
+        self.loop = FailoverLoop(gateway, forecaster)
+
+    def run(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for row in rows.to_pylist():
+            happened = self.loop.step(row["cycle_no"], row["probes"], row["gate_enabled"] is not False)
+            if happened:
+                out.append({**{c: row[c] for c in ("gateway_id", "cycle_no", "probe_time")}, **happened})
+        return pa.RecordBatch.from_pylist(out, TIMELINE_ARROW)
+
+    def snapshot(self) -> str:
+        return json.dumps(self.loop.snapshot())
+
+    def restore(self, state: str) -> None:
+        """Take up a snapshot, or start from a registry alone, given as a list of its pins."""
+        saved = json.loads(state)
+        if isinstance(saved, list):
+            self.loop.registry = Registry(saved)
+        else:
+            self.loop.restore(saved)
+
+
 def failover_fold(cycles: DataFrame, registries: DataFrame, gate_flags: DataFrame,
-                  model: str = "mean") -> DataFrame:
+                  model: str = "mean", sizes: DataFrame | None = None,
+                  segment_rows: int = SEGMENT_ROWS, warm_up: int = WARM_UP) -> DataFrame:
     """Replay the read-gate-failover loop of every gateway.
 
     ``cycles``: gateway_id, cycle_no, probe_time, probes (array of pin,
     scan_ok, read_ok, temperature, probe_id).  ``registries``: gateway_id, registry
-    (array of pin, detection, status, uuid).
+    (array of pin, detection, status, uuid).  ``sizes`` (gateway_id, n) may tell how many
+    cycles a gateway has at most.
     """
     forecaster = FORECASTERS[model]
-    reg_rows = registries.select(
-        "gateway_id", F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("probe_time"),
-        F.lit(None).cast("bigint").alias("cycle_no"),
-        F.lit(None).cast(cycles.schema["probes"].dataType).alias("probes"), "registry")
-    cyc_rows = cycles.select(
-        "gateway_id", F.lit(1).alias("kind"), "probe_time", "cycle_no", "probes",
-        F.lit(None).cast(registries.schema["registry"].dataType).alias("registry"))
-    flags = gate_flags.select("gateway_id", "gate_enabled")
-    both = reg_rows.unionByName(cyc_rows).join(flags, "gateway_id", "left")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loop = None
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if loop is None or loop.gateway != row["gateway_id"]:
-                    loop = FailoverLoop(row["gateway_id"], forecaster)
-                if row["kind"] == 0:
-                    loop.registry = Registry(row["registry"])
-                    continue
-                gated = row["gate_enabled"] is not False
-                happened = loop.step(row["cycle_no"], row["probes"], gated)
-                if happened:
-                    out.append({**{c: row[c] for c in ("gateway_id", "cycle_no", "probe_time")},
-                                **happened})
-            yield pa.RecordBatch.from_pylist(out, TIMELINE_ARROW)
-
-    return _clustered(both, ["kind", "probe_time", "cycle_no"]).mapInArrow(run, TIMELINE_SCHEMA)
+    rows = cycles.join(gate_flags.select("gateway_id", "gate_enabled"), "gateway_id", "left")
+    starts = registries.select("gateway_id", F.to_json(
+        "registry", {"ignoreNullFields": "false"}).alias("state"))
+    return replay(rows, lambda gateway: FailoverReplay(gateway, forecaster), TIMELINE_SCHEMA,
+                  reading_bucket(), sizes, starts, segment_rows, warm_up)

@@ -65,6 +65,12 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate.active_readings(probes, registry)
 
 
+def probe_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(gateway_id, n): at least as many as the gateway's cycles."""
+    return read_table(spark, base_dir, "pin_probes").groupBy("gateway_id").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def gate_off_readings(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Readings with history, mean forecast and verdict, every reading accepted."""
     return gate.gate_off(readings(spark, base_dir), chunk_rows=chunk_rows)
@@ -143,15 +149,15 @@ def failed_read_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def gated(spark: SparkSession, base_dir: str, model: str = "mean") -> DataFrame:
     """Verdicts with each gateway's gate switch honoured.
 
-    With the gate on they are a recurrence per gateway.  With it off every reading is
+    With the gate on they are a recurrence per gateway, replayed in segments.  With it off every reading is
     accepted, so the mean forecast is a window and a long history is shared out over tasks.
     """
     flags = read_table(spark, base_dir, "gateways").select("gateway_id", "gate_enabled")
     if model != "mean":
-        return gate_fold(readings(spark, base_dir), flags, model)
+        return gate_fold(readings(spark, base_dir), flags, model, probe_counts(spark, base_dir))
     rows = seq.computed_once(readings(spark, base_dir).join(flags, "gateway_id", "left"))
     gate_on = F.coalesce("gate_enabled", F.lit(True))
-    judged = gate_fold(rows.where(gate_on).drop("gate_enabled"))
+    judged = gate_fold(rows.where(gate_on).drop("gate_enabled"), sizes=probe_counts(spark, base_dir))
     open_gate = gate.gate_off(rows.where(~gate_on), chunk_rows=CHUNK_ROWS).withColumns(
         {"accepted": F.lit(True), "gated": F.lit(False)})
     return judged.unionByName(open_gate.select(judged.columns))
@@ -200,7 +206,7 @@ def forecast_next_arima(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gate_effect_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """20-minute averages over all readings and over those a gate on every gateway accepts."""
-    judged = gate_fold(readings(spark, base_dir))
+    judged = gate_fold(readings(spark, base_dir), sizes=probe_counts(spark, base_dir))
     t = F.col("temperature")
     effect = judged.groupBy("gateway_id", F.window("probe_time", WINDOW).alias("window")).agg(
         F.count(t).alias("readings"), F.count_if("accepted").alias("accepted"),
@@ -234,7 +240,7 @@ def failover_timeline(spark: SparkSession, base_dir: str, model: str = "mean") -
     regs = registry.groupBy("gateway_id").agg(
         F.collect_list(F.struct("pin", "detection", "status", "uuid")).alias("registry"))
     flags = read_table(spark, base_dir, "gateways")
-    return failover_fold(cycles, regs, flags, model)
+    return failover_fold(cycles, regs, flags, model, probe_counts(spark, base_dir))
 
 
 def failover_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:
