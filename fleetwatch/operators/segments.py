@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from . import sequences as seq
 
@@ -99,7 +100,7 @@ def run_segments(rows: DataFrame, starts: DataFrame, make_loop: Callable[[int],
 
     whole = f"{schema}, {seq.CHUNK} bigint, first_state string, last_state string"
     target = pa.schema([(f.name, ARROW_TYPES[f.dataType.simpleString()])
-                        for f in rows.sparkSession.createDataFrame([], whole).schema])
+                        for f in StructType.fromDDL(whole)])
     return sorted_rows.mapInArrow(run, whole)
 
 
@@ -125,16 +126,18 @@ def replay(rows: DataFrame, make_loop: Callable[[int], Loop], schema: str, bucke
     part of the order, such as the hour.
     """
     own = {seq.CHUNK: F.lit(0).cast("bigint"), seq.HALO: F.lit(False)}
-    no_start = rows.sparkSession.createDataFrame([], "gateway_id bigint, state string")
-    starts = no_start if starts is None else starts
+    if starts is None:
+        starts = rows.sparkSession.range(0).select(
+            F.col("id").alias("gateway_id"), F.lit(None).cast("string").alias("state"))
     if sizes is None:
         rows = seq.computed_once(rows)
         sizes = rows.groupBy("gateway_id").agg(F.count(F.lit(1)).alias("n"))
-    long = seq.computed_once(sizes.where(F.col("n") > segment_rows).select("gateway_id"))
+    long = sizes.where(F.col("n") > segment_rows).select("gateway_id")
     if long.isEmpty():
         return run_segments(rows.withColumns(own), starts.withColumns(own), make_loop, schema).where(
             "last_state IS NULL").drop(seq.CHUNK, "first_state", "last_state")
 
+    long = seq.computed_once(long)
     numbered = seq.number_rows(rows.join(long, "gateway_id", "left_semi"), ["gateway_id"], ORDER, bucket)
     cut = seq.chunk_rows(numbered, warm_up, segment_rows).drop(seq.ORD)
     cut = cut.unionByName(rows.join(long, "gateway_id", "left_anti").withColumns(own))
