@@ -20,7 +20,7 @@ from ..functions.ids import sensor_uuid_text
 from .forecast import auto_arima_forecast
 from .gate import BACKUP, FAILED, RECOVERY, GateFold, mean_of, reading_bucket
 from .registry import ACTIVE, DETECTED, NOT_DETECTED, PASSIVE
-from .segments import SEGMENT_ROWS, WARM_UP, replay
+from .segments import SEGMENT_ROWS, WARM_UP, outputs, replay
 
 FORECASTERS = {"mean": mean_of, "auto_arima": auto_arima_forecast}
 
@@ -67,8 +67,8 @@ def gate_fold(readings: DataFrame, gate_flags: DataFrame | None = None, model: s
     else:
         df = df.withColumn("gate_enabled", F.lit(True))
     df = df.withColumn("gate_enabled", F.coalesce("gate_enabled", F.lit(True)))
-    return replay(df, lambda gateway: GateReplay(forecaster), GATE_SCHEMA, reading_bucket(),
-                  sizes, segment_rows=segment_rows, warm_up=warm_up)
+    return outputs(replay(df, lambda gateway: GateReplay(forecaster), GATE_SCHEMA, reading_bucket(),
+                          sizes, segment_rows=segment_rows, warm_up=warm_up))
 
 
 # ------------------------------------------------------------------ failover
@@ -238,19 +238,28 @@ class FailoverReplay:
             self.loop.restore(saved)
 
 
-def failover_fold(cycles: DataFrame, registries: DataFrame, gate_flags: DataFrame,
+def probe_cycles(probes: DataFrame) -> DataFrame:
+    """(gateway_id, cycle_no, probe_time, probes): the probes of each cycle."""
+    probe = F.struct("pin", "scan_ok", "read_ok", "temperature", "probe_id")
+    return probes.groupBy("gateway_id", "cycle_no").agg(
+        F.min("probe_time").alias("probe_time"), F.collect_list(probe).alias("probes"))
+
+
+def registry_states(registry: DataFrame) -> DataFrame:
+    """(gateway_id, state): how a failover loop starts, from (gateway_id, pin, ...) rows."""
+    pins = F.collect_list(F.struct("pin", "detection", "status", "uuid"))
+    return registry.groupBy("gateway_id").agg(
+        F.to_json(pins, {"ignoreNullFields": "false"}).alias("state"))
+
+
+def failover_fold(cycles: DataFrame, registry: DataFrame, gate_flags: DataFrame,
                   model: str = "mean", sizes: DataFrame | None = None,
                   segment_rows: int = SEGMENT_ROWS, warm_up: int = WARM_UP) -> DataFrame:
-    """Replay the read-gate-failover loop of every gateway.
+    """Replay the read-gate-failover loop of every gateway over ``probe_cycles``.
 
-    ``cycles``: gateway_id, cycle_no, probe_time, probes (array of pin,
-    scan_ok, read_ok, temperature, probe_id).  ``registries``: gateway_id, registry
-    (array of pin, detection, status, uuid).  ``sizes`` (gateway_id, n) may tell how many
-    cycles a gateway has at most.
+    ``sizes`` (gateway_id, n) may tell how many cycles a gateway has at most.
     """
     forecaster = FORECASTERS[model]
     rows = cycles.join(gate_flags.select("gateway_id", "gate_enabled"), "gateway_id", "left")
-    starts = registries.select("gateway_id", F.to_json(
-        "registry", {"ignoreNullFields": "false"}).alias("state"))
-    return replay(rows, lambda gateway: FailoverReplay(gateway, forecaster), TIMELINE_SCHEMA,
-                  reading_bucket(), sizes, starts, segment_rows, warm_up)
+    return outputs(replay(rows, lambda gateway: FailoverReplay(gateway, forecaster), TIMELINE_SCHEMA,
+                          reading_bucket(), sizes, registry_states(registry), segment_rows, warm_up))

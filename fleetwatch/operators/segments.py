@@ -124,6 +124,9 @@ def replay(rows: DataFrame, make_loop: Callable[[int], Loop], schema: str, bucke
     ``sizes`` (gateway_id, n) may tell how many rows a gateway has at most.  ``starts``
     (gateway_id, state) gives the states that loops begin with.  ``bucket`` is a coarse
     part of the order, such as the hour.
+
+    The result also tells in which states the loops stopped: ``outputs`` gives the rows
+    alone, ``last_states`` the states.
     """
     own = {seq.CHUNK: F.lit(0).cast("bigint"), seq.HALO: F.lit(False)}
     if starts is None:
@@ -134,8 +137,7 @@ def replay(rows: DataFrame, make_loop: Callable[[int], Loop], schema: str, bucke
         sizes = rows.groupBy("gateway_id").agg(F.count(F.lit(1)).alias("n"))
     long = sizes.where(F.col("n") > segment_rows).select("gateway_id")
     if long.isEmpty():
-        return run_segments(rows.withColumns(own), starts.withColumns(own), make_loop, schema).where(
-            "last_state IS NULL").drop(seq.CHUNK, "first_state", "last_state")
+        return run_segments(rows.withColumns(own), starts.withColumns(own), make_loop, schema)
 
     long = seq.computed_once(long)
     numbered = seq.number_rows(rows.join(long, "gateway_id", "left_semi"), ["gateway_id"], ORDER, bucket)
@@ -158,4 +160,15 @@ def replay(rows: DataFrame, make_loop: Callable[[int], Loop], schema: str, bucke
         settled = done.join(broken.drop("state"), "gateway_id", "left").where(
             F.col("broken").isNull() | ~after).drop("broken")
         done = settled.unionByName(again)
-    return done.where("last_state IS NULL").drop(seq.CHUNK, "first_state", "last_state")
+    return done
+
+
+def outputs(replayed: DataFrame) -> DataFrame:
+    """The rows that the loops gave."""
+    return replayed.where("last_state IS NULL").drop(seq.CHUNK, "first_state", "last_state")
+
+
+def last_states(replayed: DataFrame) -> DataFrame:
+    """(gateway_id, state) in which each loop stopped."""
+    return replayed.where("last_state IS NOT NULL").groupBy("gateway_id").agg(
+        F.max_by("last_state", seq.CHUNK).alias("state"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from ..operators import gate
 from ..operators import sequences as seq
-from ..operators.folds import failover_fold, gate_fold
+from ..operators.folds import failover_fold, gate_fold, probe_cycles
 from ..operators.forecast import forecast_series
 from ..operators.registry import parse_registry, unique_probes
 from ..operators.windows import WINDOW, flatten_window
@@ -234,13 +234,8 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def failover_timeline(spark: SparkSession, base_dir: str, model: str = "mean") -> DataFrame:
     """Replay each gateway's read-gate-failover loop over its recorded probes."""
     probes, registry = _inputs(spark, base_dir)
-    probe = F.struct("pin", "scan_ok", "read_ok", "temperature", "probe_id")
-    cycles = probes.groupBy("gateway_id", "cycle_no").agg(
-        F.min("probe_time").alias("probe_time"), F.collect_list(probe).alias("probes"))
-    regs = registry.groupBy("gateway_id").agg(
-        F.collect_list(F.struct("pin", "detection", "status", "uuid")).alias("registry"))
     flags = read_table(spark, base_dir, "gateways")
-    return failover_fold(cycles, regs, flags, model, probe_counts(spark, base_dir))
+    return failover_fold(probe_cycles(probes), registry, flags, model, probe_counts(spark, base_dir))
 
 
 def failover_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """The quality gate and the failover loop on a stream of probes, in any arrival order.
 
-Probes arrive out of order (landing lags reach hours).  Each gateway's state holds its
-loop (the latest accepted values, for failover its registry too) and the cycles not yet
-run.  A cycle runs only once the event-time watermark has passed it, so every earlier
-probe of the gateway has arrived; an event-time timeout wakes a gateway when that
-happens without new rows.  State lives in the checkpoint, so a restarted query continues
-where it stopped.
+Probes arrive out of order (landing lags reach hours), but a gateway's loop must see them
+in order.  Each micro-batch stores its probes in a table, cut by hour.  A cycle runs once
+the watermark has passed it: the latest probe time so far, less a delay.  The ready cycles
+are replayed just as in a batch job, several tasks sharing a gateway with many of them, from
+the state in which its loop stopped.  So a state holds ten values, and for failover a
+registry, however long a gateway's history is or however many of its cycles wait.
 
-The newest cycles stay held while more input may come.  When the input has ended,
-``rows_at_end`` runs them from the saved state, which it leaves as it is.
+A probe that comes after the watermark has passed its time can no longer be put in order.
+It is listed in a table of late probes; copies of a probe that was in time are not.
+
+The newest cycles wait as long as more input may come.  When the input has ended, ``finish``
+runs them and leaves the saved states as they are.  All tables are written by batch id from
+what earlier batches left, so a batch that runs again gives the same rows.
 
 A reading that is accepted releases the tenth accepted one before it for the reading log:
 its row carries that one's time and value.
@@ -17,162 +21,153 @@ its row carries that one's time and value.
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Callable, Iterator
+from collections import deque
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..operators.folds import FailoverLoop, GateLoop, Registry
-from ..operators.gate import HISTORY
-from ..operators.registry import active_pins, split_registry_lines
-
-#: How much later than a newer one a probe may arrive; one that comes later still is lost.
-DELAY = "1 day"
-
-GATE_COLUMNS = "temperature double, forecast double, verdict string, accepted boolean"
-FAILOVER_COLUMNS = ("read_pin int, sensor_uuid string, " + GATE_COLUMNS
-                    + ", action string, next_pin int, poll_delay_s int")
-ROW = ("gateway_id bigint, cycle_no bigint, probe_time timestamp, {}, gated boolean, warm boolean, "
-       "released_time timestamp, released_temperature double")
-STATE = "loop string, held string"
-PROBE = ["probe_id", "pin", "scan_ok", "read_ok", "temperature"]
-
-
-class GatewayState:
-    """A gateway's loop and the cycles it has not run yet, kept as JSON between batches."""
-
-    def __init__(self, gateway: int, make_loop: Callable, saved: tuple[str, str] | None = None):
-        self.gateway, self.loop = gateway, make_loop(gateway)
-        self.accepted_at: list[int] = []
-        self.held: dict[int, dict] = {}
-        self.lines: dict[int, list] = {}
-        if saved:
-            loop = json.loads(saved[0])
-            self.loop.restore(loop["loop"])
-            self.accepted_at, self.lines = loop["accepted_at"], dict(loop["lines"])
-            self.held = dict(json.loads(saved[1]))
-
-    def saved(self) -> tuple[str, str]:
-        return (json.dumps({"loop": self.loop.snapshot(), "accepted_at": self.accepted_at,
-                            "lines": list(self.lines.items())}), json.dumps(list(self.held.items())))
-
-    def add(self, rows: pd.DataFrame) -> None:
-        """Hold new probes, each probe_id once, and keep the last registry line of every pin."""
-        for r in rows.to_dict("records"):
-            if not pd.isna(r.get("line_no")):
-                pin, line_no = int(r["pin"]), int(r["line_no"])
-                if pin not in self.lines or self.lines[pin][0] < line_no:
-                    self.lines[pin] = [line_no, r["detection"], r["status"], r["uuid"]]
-                continue
-            time = r["event_time"].value // 1000
-            cycle = self.held.setdefault(int(r["cycle_no"]), {"time": time, "probes": {}})
-            cycle["time"], cycle["gated"] = min(time, cycle["time"]), r["gate_enabled"] is not False
-            t = r["temperature"]
-            cycle["probes"][str(int(r["probe_id"]))] = [
-                int(r["probe_id"]), int(r["pin"]), bool(r["scan_ok"]), bool(r["read_ok"]),
-                None if pd.isna(t) else float(t)]
-
-    def run(self, until: float = math.inf) -> Iterator[dict]:
-        """Run the cycles up to a time (microseconds), in order."""
-        ready = sorted((c["time"], no) for no, c in self.held.items() if c["time"] <= until)
-        if ready and self.lines:
-            # From its first cycle on, the loop itself keeps the registry.
-            self.loop.registry = Registry([
-                {"pin": pin, "detection": d, "status": s, "uuid": u}
-                for pin, (_, d, s, u) in self.lines.items()])
-            self.lines = {}
-        for time, no in ready:
-            cycle = self.held.pop(no)
-            probes = [dict(zip(PROBE, p)) for p in cycle["probes"].values()]
-            oldest = self.loop.fold.snapshot()[:1]
-            happened = self.loop.step(no, probes, cycle["gated"])
-            if happened is None:
-                continue
-            released = (None, None)
-            if happened["accepted"]:
-                if len(self.accepted_at) == HISTORY:
-                    released = (pd.Timestamp(self.accepted_at.pop(0), unit="us"), oldest[0])
-                self.accepted_at.append(time)
-            yield {"gateway_id": self.gateway, "cycle_no": no, "probe_time": pd.Timestamp(time, unit="us"),
-                   **happened, "gated": cycle["gated"], "warm": happened["forecast"] is not None,
-                   "released_time": released[0], "released_temperature": released[1]}
-
-
-def columns_of(schema: str) -> list[str]:
-    return [c.split()[0] for c in schema.split(", ")]
-
-
-def with_nan(rows: DataFrame) -> DataFrame:
-    """pandas hands NaN over as null; tell the two apart again."""
-    nan = F.lit(math.nan)
-    return rows.withColumns({
-        "temperature": F.coalesce("temperature", nan),
-        "forecast": F.when(F.col("warm"), F.coalesce("forecast", nan)),
-        "released_temperature": F.when(F.col("released_time").isNotNull(),
-                                       F.coalesce("released_temperature", nan))}).drop("warm")
-
-
-def run_loops(rows: DataFrame, make_loop: Callable, columns: str) -> DataFrame:
-    """One row for every cycle that a gateway's loop has run (append mode)."""
-    schema = ROW.format(columns)
-
-    def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        gateway = GatewayState(int(key[0]), make_loop, state.get if state.exists else None)
-        for batch in batches:
-            gateway.add(batch)
-        watermark = state.getCurrentWatermarkMs()
-        out = list(gateway.run(watermark * 1000))
-        if gateway.held:
-            oldest = min(c["time"] for c in gateway.held.values())
-            state.setTimeoutTimestamp(max(oldest // 1000, watermark) + 1)
-        state.update(gateway.saved())
-        if out:
-            yield pd.DataFrame(out, columns=columns_of(schema))
-
-    return with_nan(rows.groupBy("gateway_id").applyInPandasWithState(
-        advance, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def rows_at_end(state: DataFrame, make_loop: Callable, columns: str) -> DataFrame:
-    """The rows of the cycles still held, from the query's state as Spark's reader gives it."""
-    schema = ROW.format(columns)
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for gateway, loop, held in zip(batch["gateway_id"], batch["loop"], batch["held"]):
-                out = list(GatewayState(int(gateway), make_loop, (loop, held)).run())
-                if out:
-                    yield pd.DataFrame(out, columns=columns_of(schema))
-
-    return with_nan(state.select("key.gateway_id", "value.groupState.loop", "value.groupState.held")
-                    .mapInPandas(finish, schema))
-
-
-def with_switch(probes: DataFrame, gateways: DataFrame) -> DataFrame:
-    flags = gateways.select("gateway_id", F.coalesce("gate_enabled", F.lit(True)).alias("gate_enabled"))
-    return probes.withColumn("event_time", F.col("probe_time").cast("timestamp")).join(
-        flags, "gateway_id", "left").select("gateway_id", "cycle_no", "event_time", *PROBE, "gate_enabled")
-
-
-def gate_input(probes: DataFrame, registry: DataFrame, gateways: DataFrame,
-               delay: str = DELAY) -> DataFrame:
-    """The probes of every gateway's active pin, with an event-time watermark."""
-    active = active_pins(registry).where("active_pin > 0").select(
-        "gateway_id", F.col("active_pin").alias("pin"))
-    return with_switch(probes.join(active, ["gateway_id", "pin"]), gateways).withWatermark(
-        "event_time", delay)
-
-
-def failover_input(probes: DataFrame, registry_lines: DataFrame, gateways: DataFrame,
-                   delay: str = DELAY) -> DataFrame:
-    """All probes and the lines of the registry files, which start each gateway's registry."""
-    lines = split_registry_lines(registry_lines).where("valid").select(
-        "gateway_id", "pin", "line_no", "detection", "status", "uuid")
-    return with_switch(probes, gateways).unionByName(lines, allowMissingColumns=True).withWatermark(
-        "event_time", delay)
-
-
-LOOPS = {"gate": (GateLoop, GATE_COLUMNS), "failover": (FailoverLoop, FAILOVER_COLUMNS)}
+
+from ..operators.folds import (GATE_SCHEMA, TIMELINE_SCHEMA, FailoverReplay, GateReplay, probe_cycles,
+                               registry_states)
+from ..operators.gate import HISTORY, active_readings, reading_bucket
+from ..operators.registry import unique_probes
+from ..operators.segments import Loop, last_states, outputs, replay
+from ..operators.sequences import computed_once
+from ..sinks.files import write_reading_log
+from .sinks import versions
+
+#: How much later than a newer one a probe may arrive.
+DELAY = timedelta(days=1)
+RELEASED = "released_time timestamp_ntz, released_temperature double"
+EPOCH = datetime(1970, 1, 1)
+
+
+def at(time: datetime) -> Column:
+    return F.lit(time).cast("timestamp_ntz")
+
+
+def hour_of(time: datetime) -> int:
+    return (time - EPOCH) // timedelta(hours=1)
+
+
+class Releasing:
+    """A loop that also tells which accepted reading each new one releases."""
+
+    def __init__(self, loop: Loop):
+        self.loop, self.accepted = loop, deque(maxlen=HISTORY)
+
+    def run(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        out = self.loop.run(rows)
+        released = []
+        for time, t, accepted in zip(*(out.column(c).to_pylist() for c in (
+                "probe_time", "temperature", "accepted"))):
+            full = len(self.accepted) == HISTORY
+            released.append(self.accepted[0] if accepted and full else (None, None))
+            if accepted:
+                self.accepted.append((time, t))
+        times, values = zip(*released) if released else ((), ())
+        return out.append_column("released_time", pa.array(times, pa.timestamp("us"))).append_column(
+            "released_temperature", pa.array(values, pa.float64()))
+
+    def snapshot(self) -> str:
+        return json.dumps({"loop": self.loop.snapshot(),
+                           "accepted": [(time.isoformat(), t) for time, t in self.accepted]})
+
+    def restore(self, state: str) -> None:
+        saved = json.loads(state)
+        self.loop.restore(saved["loop"])
+        self.accepted.extend((datetime.fromisoformat(time), t) for time, t in saved["accepted"])
+
+
+class GatewayLoops:
+    """A foreachBatch sink that runs every gateway's loop as far as probes have arrived.
+
+    ``table`` gets the rows of all cycles that ran, ``log`` the released readings and
+    ``late`` the late probes, each under ``batch_id=<id>``.  ``state`` is its own folder.
+    """
+
+    def __init__(self, kind: str, registry: DataFrame, gateways: DataFrame, table: str, log: str,
+                 late: str, state: str, delay: timedelta = DELAY):
+        self.kind, self.registry, self.delay = kind, registry, delay
+        self.flags = gateways.select("gateway_id", F.coalesce("gate_enabled", F.lit(True)).alias("gate_enabled"))
+        self.table, self.log, self.late, self.state = table, log, late, state
+
+    def latest(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame | None:
+        """What the last batch, or the last one before ``batch_id``, left in a state table."""
+        path = f"{self.state}/{name}"
+        known = [v for v in versions(spark, path) if batch_id is None or v < batch_id]
+        return spark.read.parquet(f"{path}/version={known[-1]}") if known else None
+
+    def run(self, probes: DataFrame, states: DataFrame | None) -> DataFrame:
+        """Replay cycles from the gateways' states; the rows and the new states."""
+        starts = states
+        if self.kind == "gate":
+            rows = active_readings(probes, self.registry).select(
+                "gateway_id", "cycle_no", "pin", "probe_time", "temperature")
+            make, schema = (lambda gateway: Releasing(GateReplay())), GATE_SCHEMA
+        else:
+            rows, make, schema = probe_cycles(probes), (lambda g: Releasing(FailoverReplay(g))), TIMELINE_SCHEMA
+            starts = registry_states(self.registry).select("gateway_id", F.to_json(F.struct(
+                F.col("state").alias("loop"), F.array().alias("accepted"))).alias("state"))
+            if states is not None:
+                starts = states.unionByName(starts.join(states, "gateway_id", "left_anti"))
+        rows = computed_once(rows.join(self.flags, "gateway_id", "left"))
+        if starts is not None:  # only gateways with cycles to run
+            starts = starts.join(rows.select("gateway_id").distinct(), "gateway_id", "left_semi")
+        return computed_once(replay(rows, make, f"{schema}, {RELEASED}", reading_bucket(), starts=starts))
+
+    def deliver(self, done: DataFrame, batch_id: int) -> None:
+        rows = outputs(done)
+        rows.write.mode("overwrite").parquet(f"{self.table}/batch_id={batch_id}")
+        released = rows.where("released_time IS NOT NULL").join(self.flags, "gateway_id", "left").select(
+            "gateway_id", F.coalesce("gate_enabled", F.lit(True)).alias("gated"),
+            F.col("released_time").alias("probe_time"), F.col("released_temperature").alias("temperature"))
+        write_reading_log(released, f"{self.log}/batch_id={batch_id}")
+
+    def held(self, spark: SparkSession, after: datetime | None, until: datetime | None,
+             batch_id: int | None = None) -> DataFrame:
+        """The stored probes with times after one and up to another."""
+        probes = spark.read.parquet(f"{self.state}/probes")
+        if batch_id is not None:
+            probes = probes.where(F.col("batch_id") <= batch_id)
+        if after is not None:
+            probes = probes.where((F.col("hour") >= hour_of(after)) & (F.col("probe_time") > at(after)))
+        if until is not None:
+            probes = probes.where((F.col("hour") <= hour_of(until)) & (F.col("probe_time") <= at(until)))
+        return unique_probes(probes.drop("hour", "batch_id"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        mark, states = (self.latest(spark, x, batch_id) for x in ("marks", "loops"))
+        newest = mark.first()["newest"] if mark is not None else None
+        passed = newest and newest - self.delay
+        in_time = F.lit(True) if passed is None else F.col("probe_time") > at(passed)
+        hour = F.floor(F.unix_timestamp(F.col("probe_time").cast("timestamp")) / 3600)
+        arrived = batch.withColumn("hour", hour)
+        arrived.where(in_time).write.mode("overwrite").partitionBy("hour").parquet(
+            f"{self.state}/probes/batch_id={batch_id}")
+        if passed is not None:
+            late = unique_probes(arrived.where(~in_time))
+            known = spark.read.parquet(f"{self.state}/probes").where(F.col("batch_id") < batch_id)
+            late.join(known.select("hour", "probe_id"), ["hour", "probe_id"], "left_anti").drop("hour").withColumn(
+                "watermark", at(passed)).write.mode("overwrite").parquet(
+                f"{self.late}/batch_id={batch_id}")
+        newest = max(filter(None, (newest, batch.agg(F.max("probe_time")).first()[0])), default=None)
+        if newest is None:
+            return
+        done = self.run(self.held(spark, passed, newest - self.delay, batch_id), states)
+        self.deliver(done, batch_id)
+        now = last_states(done)
+        if states is not None:
+            now = now.unionByName(states.join(now, "gateway_id", "left_anti"))
+        now.write.mode("overwrite").parquet(f"{self.state}/loops/version={batch_id}")
+        spark.range(1).select(at(newest).alias("newest")).write.mode(
+            "overwrite").parquet(f"{self.state}/marks/version={batch_id}")
+
+    def finish(self, spark: SparkSession) -> None:
+        """Run the cycles that still wait, as batch -1; a later call replaces it."""
+        mark = self.latest(spark, "marks")
+        if mark is not None:
+            passed = mark.first()["newest"] - self.delay
+            self.deliver(self.run(self.held(spark, passed, None), self.latest(spark, "loops")), -1)

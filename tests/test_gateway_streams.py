@@ -76,7 +76,7 @@ def test_failover_swaps_to_the_standby_and_waits_without_one():
 def test_late_probe_is_put_in_order(spark):
     noon = datetime(2026, 3, 1, 12)
     folder = work_dir(spark, "late_probe_test")
-    spark.createDataFrame([(1, 1, "3|DETECTED|ACTIVE|a")], streams.LINE_SCHEMA).write.parquet(
+    spark.createDataFrame([(1, 1, "3|DETECTED|ACTIVE|a")], "gateway_id bigint, line_no int, line string").write.parquet(
         f"{folder}/registry_lines.parquet")
     spark.createDataFrame([(1, None)], "gateway_id bigint, gate_enabled boolean").write.parquet(
         f"{folder}/gateways.parquet")

@@ -68,8 +68,8 @@ def test_failover_in_segments_equals_one_pass(spark, segment_rows):
     got = failover_fold(
         spark.createDataFrame(cycles, "gateway_id bigint, cycle_no bigint, probe_time timestamp_ntz, "
                                       f"probes array<{probe}>"),
-        spark.createDataFrame([(g, [tuple(p) for p in pins]) for g in (1, 2)], "gateway_id bigint, registry "
-                              "array<struct<pin: int, detection: string, status: string, uuid: string>>"),
+        spark.createDataFrame([(g, *p) for g in (1, 2) for p in pins], "gateway_id bigint, pin int, "
+                              "detection string, status string, uuid string"),
         spark.createDataFrame([(1, True)], "gateway_id bigint, gate_enabled boolean"),
         segment_rows=segment_rows, warm_up=15).collect()
     assert len(got) == len(cycles)
