@@ -45,23 +45,26 @@ def repeated_words(words: Column) -> Column:
     Windows are compared by a hash.  Most texts repeat none, which one pass over the
     hashes tells.  In the others each hash takes the window's place into its low bits,
     and sorting brings equal ones together, so the work stays close to the number of
-    words even for long, repetitive texts.
+    words even for long, repetitive texts.  The places found are sorted once more with
+    their whole hashes, as few bits are left of those in a very long text.
     """
     n = F.size(words)
     # The last two windows lack words and so repeat nothing.
     hashes = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)))
     low = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ceil(F.log2(n)).cast("int")) - 1
 
-    def covered(h: Column, mask: Column) -> Column:
-        placed = F.sort_array(F.transform(
-            h, lambda x, i: x.bitwiseOR(mask).bitwiseXOR(mask).bitwiseOR(i.cast("bigint"))))
-
-        def same(a: Column, b: Column) -> Column:
-            return a.bitwiseOR(mask) == b.bitwiseOR(mask)
+    def repeated(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return let(F.sort_array(values), lambda p: F.filter(p, lambda x, i: same(
+            x, F.get(p, i + 1)) | ((i > 0) & same(x, F.get(p, i - 1)))))
 
-        places = let(placed, lambda p: F.sort_array(F.transform(F.filter(
-            p, lambda x, i: same(x, F.get(p, i + 1)) | ((i > 0) & same(x, F.get(p, i - 1)))),
-            lambda x: x.bitwiseAND(mask))))
+    def covered(h: Column, mask: Column) -> Column:
+        maybe = repeated(
+            F.transform(h, lambda x, i: x.bitwiseOR(mask).bitwiseXOR(mask).bitwiseOR(i.cast("bigint"))),
+            lambda a, b: a.bitwiseOR(mask) == b.bitwiseOR(mask))
+        whole = F.transform(maybe, lambda x: F.struct(
+            F.get(h, x.bitwiseAND(mask).cast("int")).alias("hash"), x.bitwiseAND(mask).alias("place")))
+        places = let(repeated(whole, lambda a, b: a["hash"] == b["hash"]),
+                     lambda p: F.sort_array(F.transform(p, lambda x: x["place"])))
         return let(places, lambda p: F.aggregate(
             F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3))),
             F.lit(0).cast("bigint"), lambda total, x: total + x))

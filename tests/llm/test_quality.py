@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fleetwatch.llm import quality_model, quality_rules
 
 DOCS = "doc_id bigint, text string, score string"
@@ -71,6 +73,13 @@ def test_rule_counts_equal_plain_counts(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    text = " ".join(map(str, range(4_000_000))) + " a b c a b c"
+    counts = spark.createDataFrame([(text,)], "text string").select(
+        quality_rules.let(F.split("text", " "), quality_rules.repeated_words).alias("n"))
+    assert counts.first().n == 6
+
+
 def test_rules_keep_prose_and_reject_junk(spark):
     rnd = random.Random(8)
     prose = " ".join("".join(rnd.choice("aeinrst") for _ in range(rnd.randint(2, 9))) + " the"
