@@ -211,11 +211,15 @@ def compare_strings(opened: DataFrame) -> DataFrame:
     order = ["anchor", *KEY, "start"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = None, np.zeros(0, np.uint64)
+        last, seen, before = None, np.zeros(0, np.uint64), None
         for batch in batches:
             table = {c: batch.column(c).to_numpy() for c in order}
             again = np.zeros(batch.num_rows, bool)  # equal rows of the input
             again[1:] = np.logical_and.reduce([x[1:] == x[:-1] for x in table.values()])
+            again[:1] = before == [x[0] for x in table.values()]
+            before = [x[-1] for x in table.values()]
+            if again.all():
+                continue
             raw = batch.column("raw").filter(pa.array(~again)).to_pylist()
             anchor, doc, version, start = (x[~again] for x in table.values())
             size = np.array([len(x) for x in raw])

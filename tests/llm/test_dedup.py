@@ -52,6 +52,22 @@ def test_strings_of_odd_rows(spark):
     assert repeated_strings.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_rows_of_different_batches_count_once(spark):
+    rnd = random.Random(3)
+    shared = prose(rnd, 60)
+    first, second = prose(rnd, 40) + shared, prose(rnd, 40) + shared[7:]
+    rows = [(1, first), (1, first), (2, second), (2, second)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    kept = []
+    for records in ("1", before):
+        spark.conf.set(size, records)
+        got = repeated_strings.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+        kept.append(sorted((r.doc_id, bytes(r.kept)) for r in got))
+    expected = strings_by_hand(dict(rows).items())
+    assert kept[0] == kept[1] == sorted((d, expected[d]) for d, _ in rows)
+
+
 def test_repeated_blocks_are_cut_from_the_later_document(spark):
     rnd = random.Random(2)
     first, second = ([prose(rnd, 12) for _ in range(5)] for _ in range(2))
