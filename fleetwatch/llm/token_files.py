@@ -119,6 +119,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     "start": row["base"] + at[:-1], "n_tokens": np.diff(at),
                     "ids_crc32": pa.array(sums, pa.int64())})
 
-    # The list has one row a file; dealing them out lets files be read side by side.
-    spread = files.join(F.broadcast(part_bases(files, "n_tokens")), "part").repartition("part")
+    # The list has one row a file.  A fixed number of partitions keeps Spark from putting so
+    # few rows into one task, so files are read side by side.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.join(F.broadcast(part_bases(files, "n_tokens")), "part").repartition(tasks, "part")
     return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

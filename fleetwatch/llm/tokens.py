@@ -29,23 +29,24 @@ UNCLEAR_SPACE = re.compile("[\x1c-\x1f]").search
 
 
 class PieceEncoder:
-    """Encodes texts to id bytes, remembering up to ``capacity`` distinct pieces."""
+    """Encodes texts to id bytes, remembering distinct pieces of up to ``capacity`` bytes."""
 
-    def __init__(self, definition: str, capacity: int = 1_000_000):
+    def __init__(self, definition: str, capacity: int = 64 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.capacity = capacity
+        #: Written in a text, these stand for one token each, so such a text is not cut.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.capacity, self.held = capacity, 0
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
-        if UNCLEAR_SPACE(text):
+        if UNCLEAR_SPACE(text) or any(token in text for token in self.added):
             return [text]
         return WORDS(text) if "'" in text else WORDS_AND_MARKS(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.pieces(t) for t in texts]
-        if len(self.known) > self.capacity:
-            self.known = {}
+        if self.held > self.capacity:
+            self.known, self.held = {}, 0
         new = list(set().union(*cut) - self.known.keys())
         if new:
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
@@ -55,6 +56,7 @@ class PieceEncoder:
             for piece, end in zip(new, (np.cumsum(counts) * ID_BYTES).tolist()):
                 self.known[piece] = ids[start:end]
                 start = end
+            self.held += len(ids) + sum(map(len, new))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 

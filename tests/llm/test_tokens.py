@@ -22,7 +22,6 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def expected(tokenizer):
     own = Tokenizer.from_file(tokenizer)
-    own.encode_special_tokens = True
     return [own.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
