@@ -26,6 +26,7 @@ EDGE_SCHEMA = "device_id string, timestamp string, temperature string, humidity
 
 JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false",
                 "mode": "PERMISSIVE"}
+END_MARK = "end_of_payload"
 # Decimal text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -42,12 +43,13 @@ def decode_payload(value="value") -> Column:
 def parse_object(text, schema: str) -> Column:
     """Parse text into a struct; anything but exactly one JSON object gives null.
 
-    The text is read as the content of a JSON array, so that a second object or text
-    after the first one shows.
+    The text is read as one field of an object whose last field marks the end.  A second
+    value or any text after the first one keeps the parser from reaching the mark.
     """
     t = _col(text)
-    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
-    only = F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    whole = F.from_json(F.concat(F.lit('{"object":'), t, F.lit(f',"{END_MARK}":true}}')),
+                        f"object struct<{schema}>, {END_MARK} boolean", JSON_OPTIONS)
+    only = F.transform(F.array(whole), lambda x: F.when(x[END_MARK], x["object"]))
     return F.when(t.rlike(r"^\s*\{"), F.get(only, F.lit(0)))
 
 

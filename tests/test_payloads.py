@@ -33,6 +33,7 @@ def test_temperature_payload_variants(spark):
         b'{"device_id": 18, "note": "caf\xc3\xa9", "temperature": null}',
         b'temperature=24.1;humidity=40', b'', b'[]', b'null',
         b'\xff\xfe{"device_id": 19}', b'{"device_id": 20} trailing',
+        b'{"device_id": 21}] x', b'{"device_id": 22}],[', b'{"device_id": 23}], [{"device_id": 24}',
     ]
     out = by_offset(temperature_readings(records(spark, values)))
     assert out[0].device_id == 11 and out[0].temperature == 24.5 and out[0].humidity == 55.0
@@ -45,7 +46,7 @@ def test_temperature_payload_variants(spark):
     assert out[5].event_time is None
     assert out[6].device_id == 17 and out[6].temperature == 999.0
     assert out[7].device_id == 18 and out[7].temperature is None
-    for junk in range(8, 14):
+    for junk in range(8, 17):
         assert out[junk].device_id is None and out[junk].temperature is None
         assert out[junk].event_time is None
 
