@@ -187,7 +187,7 @@ def classify(t: float, p) -> str:
 
 
 class GateFold:
-    """Per-gateway gate state: the latest accepted readings.
+    """Per-gateway gate state: the latest accepted readings, and their forecast once made.
 
     ``forecaster`` maps the forecast input ``[25, h1..h10]`` to a number.
     """
@@ -196,17 +196,19 @@ class GateFold:
         self.forecaster = forecaster
         self.n = n
         self.accepted = deque(maxlen=n)
+        self.forecast = None
 
     def step(self, t: float, gate_enabled: bool = True):
         """Judge one reading and update the history; returns (forecast, verdict, accepted)."""
         t = float("nan") if t is None else float(t)
-        p = None
-        if len(self.accepted) >= self.n:
-            p = float(self.forecaster([ROOM_TEMPERATURE, *self.accepted]))
+        p = self.forecast
+        if p is None and len(self.accepted) >= self.n:
+            p = self.forecast = float(self.forecaster([ROOM_TEMPERATURE, *self.accepted]))
         v = classify(t, p)
         ok = v == OKAY or not gate_enabled
         if ok:
             self.accepted.append(t)
+            self.forecast = None
         return p, v, ok
 
     def snapshot(self) -> list:
@@ -214,3 +216,4 @@ class GateFold:
 
     def restore(self, values) -> None:
         self.accepted = deque((float(v) for v in values), maxlen=self.n)
+        self.forecast = None

@@ -4,12 +4,14 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import gate
 from fleetwatch.operators.folds import gate_fold
-from fleetwatch.operators.forecast import auto_arima_forecast
+from fleetwatch.operators.forecast import auto_arima, auto_arima_forecast, forecast_series
 
 CASES = [  # forecast (None: cold), reading, verdict
     (None, 999.0, "BACKUP"), (None, 80.0, "OKAY"), (25.0, 22.5, "OKAY"), (25.0, 27.5, "OKAY"),
@@ -121,3 +123,20 @@ def test_auto_arima_known_series():
     trend = [float(i) for i in range(11)]
     assert auto_arima_forecast(trend) == pytest.approx(11.0, abs=0.5)
     assert math.isnan(auto_arima_forecast([25.0, float("nan")] + [1.0] * 9))
+
+
+def test_arima_of_a_batch_equals_single_series():
+    rnd = random.Random(13)
+    series = [[25.0] + [round(rnd.gauss(24, 1), 1) for _ in range(10)] for _ in range(60)]
+    series += [[25.0] + [20.0 + k * rnd.random() for k in range(10)] for _ in range(20)]
+    series += [None, [25.0, float("nan")] + [1.0] * 9, [3.0] * 11, [1.0, 2.0], []]
+    for given, got in zip(series, forecast_series(pd.Series(series))):
+        alone = float("nan") if given is None else auto_arima_forecast(given)
+        assert got == pytest.approx(alone, rel=1e-6, nan_ok=True)
+
+
+def test_arima_takes_higher_orders_where_they_fit_better():
+    wave = np.array([[math.sin(k * 0.9) + 0.5 * math.sin(k * 2.2) for k in range(60)]])
+    true = math.sin(54) + 0.5 * math.sin(132)
+    misses = [abs(auto_arima(wave, max_order=order)[0] - true) for order in (2, 4)]
+    assert misses[1] < 0.01 < misses[0]
