@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from .tables import text_or_empty, text_slices
 
+PIECE_BYTES = 170  # what Python needs for a remembered piece besides its characters and ids
 ID_BYTES = 4  # ids travel as unsigned little-endian 32-bit integers
 
 WORDS_AND_MARKS = re.compile(r"\s*[^\W_]+|\s*(?:_|[^\w\s])+|\s+").findall
@@ -31,7 +32,7 @@ UNCLEAR_SPACE = re.compile("[\x1c-\x1f]").search
 class PieceEncoder:
     """Encodes texts to id bytes, remembering distinct pieces of up to ``capacity`` bytes."""
 
-    def __init__(self, definition: str, capacity: int = 64 << 20):
+    def __init__(self, definition: str, capacity: int = 192 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
         #: Written in a text, these stand for one token each, so such a text is not cut.
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -56,7 +57,7 @@ class PieceEncoder:
             for piece, end in zip(new, (np.cumsum(counts) * ID_BYTES).tolist()):
                 self.known[piece] = ids[start:end]
                 start = end
-            self.held += len(ids) + sum(map(len, new))
+            self.held += len(ids) + sum(map(len, new)) + PIECE_BYTES * len(new)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
