@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .tables import stored, text_or_empty, text_slices
+from .tables import numbered, stored, text_or_empty, text_slices
 
 MIN_WORDS = 20
-KEY = ["doc_id", "version"]
 
 
 def signed(x: int) -> int:
@@ -42,37 +41,36 @@ def runs(lines: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
     return [(signed(xxh64_intdigest(lines[a:b].tobytes())), a, b) for a, b in ends]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, lines, words, numbers, runs): the lines with words, as hashes."""
-    source = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("version"), text_or_empty().alias("text"))
-    kind = source.schema["doc_id"].dataType.simpleString()
+def line_table(rows: DataFrame) -> DataFrame:
+    """(place, lines, words, numbers, runs): the lines with words, as hashes."""
+    source = rows.select("place", text_or_empty("row.text").alias("text"))
+    kind = source.schema["place"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
-            rows = []
+            found = []
             for text in piece.column("text").to_pylist():
                 all_lines = [x.strip() for x in text.split("\n")]
                 numbers = [i for i, x in enumerate(all_lines) if x]
                 lines = np.array([signed(xxh64_intdigest(all_lines[i])) for i in numbers], np.int64)
                 words = np.array([len(all_lines[i].split()) for i in numbers], np.int64)
-                rows.append((lines, words, numbers,
-                             list({h for h, _, _ in runs(lines, words)}) if len(lines) else []))
+                found.append((lines, words, numbers,
+                              list({h for h, _, _ in runs(lines, words)}) if len(lines) else []))
             yield pa.record_batch({
-                **{c: piece.column(c) for c in KEY},
+                "place": piece.column("place"),
                 **{c: pa.array(x, pa.list_(pa.int64()))
-                   for c, x in zip(("lines", "words", "numbers", "runs"), zip(*rows))}})
+                   for c, x in zip(("lines", "words", "numbers", "runs"), zip(*found))}})
 
-    return source.mapInArrow(run, f"doc_id {kind}, version bigint, lines array<bigint>, "
+    return source.mapInArrow(run, f"place {kind}, lines array<bigint>, "
                              "words array<bigint>, numbers array<bigint>, runs array<bigint>")
 
 
 def overlapping(lines: DataFrame) -> DataFrame:
-    """(doc_id, version, first): documents and the first document holding one of their runs."""
-    held = lines.select(*KEY, F.explode("runs").alias("run"))
-    first = held.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    """(place, first): documents and the first document holding one of their runs."""
+    held = lines.select("place", F.explode("runs").alias("run"))
+    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")
                                     ).where("first < last").select("run", "first")
-    return held.join(first, "run").where("doc_id > first").select(*KEY, "first").distinct()
+    return held.join(first, "run").where("place > first").select("place", "first").distinct()
 
 
 def longest_rise(values: list[int]) -> list[int]:
@@ -126,12 +124,12 @@ def common_blocks(later: np.ndarray, later_words: np.ndarray, earlier: np.ndarra
 
 
 def repeated_blocks(lines: DataFrame) -> DataFrame:
-    """(doc_id, version, first, blocks): line numbers (from, to) that ``first`` holds as well."""
-    pairs = overlapping(lines).join(lines.select(*KEY, "lines", "words", "numbers"), KEY)
-    earlier = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines"),
+    """(place, first, blocks): line numbers (from, to) that ``first`` holds as well."""
+    pairs = overlapping(lines).join(lines.select("place", "lines", "words", "numbers"), "place")
+    earlier = lines.select(F.col("place").alias("first"), F.col("lines").alias("first_lines"),
                            F.col("words").alias("first_words"))
     both = pairs.join(earlier, "first")
-    kind = lines.schema["doc_id"].dataType.simpleString()
+    kind = lines.schema["place"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,23 +138,22 @@ def repeated_blocks(lines: DataFrame) -> DataFrame:
             for k, numbers in enumerate(batch.column("numbers").to_pylist()):
                 blocks = common_blocks(*(c[k].values.to_numpy() for c in columns))
                 found.append([[numbers[a], numbers[b - 1]] for a, b in blocks])
-            yield pa.record_batch({**{c: batch.column(c) for c in (*KEY, "first")},
+            yield pa.record_batch({**{c: batch.column(c) for c in ("place", "first")},
                                    "blocks": pa.array(found, pa.list_(pa.list_(pa.int64())))})
 
     return both.mapInArrow(
-        run, f"doc_id {kind}, version bigint, first {kind}, blocks array<array<bigint>>")
+        run, f"place {kind}, first {kind}, blocks array<array<bigint>>")
 
 
 def cut_rows(docs: DataFrame) -> DataFrame:
     """(row, text, removed_lines): every row with the text that is left of it."""
-    lines = stored(line_table(docs), "document_lines")
-    cuts = repeated_blocks(lines).groupBy(*KEY).agg(
+    rows = numbered(docs)
+    lines = stored(line_table(rows), "document_lines")
+    cuts = repeated_blocks(lines).groupBy("place").agg(
         F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("row")).select(
-        "row", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("version"))
     own = F.split("row.text", "\n")
     kept = F.filter(own, lambda _, i: ~F.exists("cuts", lambda c: i.between(c[0], c[1])))
-    joined = rows.join(cuts, KEY, "left").withColumn("kept", F.when(
+    joined = rows.join(cuts, "place", "left").withColumn("kept", F.when(
         F.col("cuts").isNotNull(), kept))
     return joined.select("row", F.coalesce(F.array_join("kept", "\n"), "row.text").alias("text"),
                          F.coalesce(F.size(own) - F.size("kept"), F.lit(0)).alias("removed_lines"))
@@ -169,13 +166,13 @@ def with_text(rows: DataFrame, columns: list[str], *more: str) -> DataFrame:
 def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated blocks of lines cut from ``text``, and ``removed_lines``.
 
-    A block goes if it has at least ``MIN_WORDS`` words and a document of smaller doc_id
+    A block goes if it has at least ``MIN_WORDS`` words and an earlier document
     has the same lines in a row, whatever the white space around lines and the blank
     lines between them.  An exact copy is left with an empty text.
 
-    Null and empty texts stay as they are, and so do rows without a doc_id, which
-    remove nothing elsewhere.  Rows of one doc_id are not compared with each other.  All
-    columns are kept, but for one already named ``removed_lines``, which is replaced.
+    Documents are in the order of doc_id.  Each row counts as a document of its own, even if
+    rows share a doc_id; those without one come last.  Null and empty texts stay as they are.
+    All columns are kept, but for one already named ``removed_lines``, which is replaced.
     """
     return with_text(cut_rows(docs), [c for c in docs.columns if c != "removed_lines"],
                      "removed_lines")

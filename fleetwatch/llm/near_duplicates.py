@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from .components import components
-from .tables import stored, text_or_empty, text_slices, without
+from .tables import numbered, stored, text_or_empty, text_slices, without
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -123,11 +123,8 @@ def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame
     Rows are told apart even if they share a doc_id or have none; the latter come last.
     All columns are returned as they are.
     """
-    # Stored, as the numbers would differ if the rows were computed again.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"),
-                              F.struct("*").alias("row")), "numbered_documents")
-    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"),
-                     F.xxhash64("row.text").alias("version"), "number")
-    groups = near_duplicate_groups(rows.select(order.alias("doc_id"), F.col("row.text").alias("text")), n)
+    rows = numbered(docs).withColumn("number", F.col("place.number"))
+    groups = near_duplicate_groups(
+        rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), n)
     others = groups.where("doc_id != component_id").select("doc_id.number")
     return without(rows, others, "number").select("row.*")

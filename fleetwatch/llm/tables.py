@@ -29,6 +29,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(place, row): every row of ``docs`` with a place of its own in the order of doc_id.
+
+    Rows that share a doc_id have places next to each other; those without one come last.
+    """
+    # Stored, as the numbers would differ if the rows were computed again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"),
+                              F.struct("*").alias("row")), "numbered_documents")
+    doc_id = F.col("row.doc_id")
+    return rows.select(F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(
+        "row.text").alias("version"), "number").alias("place"), "row")
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose key is not in ``rejected``; null keys stay."""
     gone = rejected.select(F.col(key).alias("rejected_key")).distinct()

@@ -92,6 +92,17 @@ def test_repeated_blocks_are_cut_from_the_later_document(spark):
     assert line_blocks.remove_repeated_blocks(docs.limit(0)).count() == 0
 
 
+def test_rows_of_one_document_id_or_of_none_are_compared(spark):
+    rnd = random.Random(7)
+    a, b, c, own = (prose(rnd, 40) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a + "\n" + own), (2, b), (None, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    got = line_blocks.remove_repeated_blocks(docs).collect()
+    left = [line for r in got for line in r.text.split("\n") if line]
+    assert len(got) == len(rows) and sorted(left) == sorted([a, b, c, own])
+    assert {r.text for r in got if r.doc_id == 2} == {b}
+
+
 def test_every_shared_run_is_found():
     rnd = np.random.default_rng(3)
     for _ in range(300):
