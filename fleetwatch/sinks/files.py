@@ -7,8 +7,9 @@ retried job never leaves half of an old snapshot mixed with a new one.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.payloads import format_event_time, number_text
 from ..functions.text import word_count_line
@@ -58,19 +59,37 @@ def write_reading_log(readings: DataFrame, path: str) -> None:
 
 
 def append_reading_log(readings: DataFrame, path: str) -> None:
-    """Append released readings to the log under ``path/gated=<bool>/``.
+    """Append released readings to the log under ``path/gated=<bool>/day=<date>/``.
 
-    Lines that the log already holds are left out, so a job may run again.
+    Lines that the log already holds are left out, so a job may run again.  When a day's
+    lines are all in, ``path/_finished`` notes their number and digest.  A day that comes
+    with the same lines again is then skipped, and of the log only the other days are read.
     """
-    lines = fleet_log_lines(readings)
+    spark = readings.sparkSession
+    lines = fleet_log_lines(readings).withColumn(
+        "day", F.coalesce(F.substring("line", 1, 10), F.lit("none")))
+    days = lines.groupBy("gated", "day").agg(
+        F.count("line").alias("lines"), F.sum(F.xxhash64("line").cast("decimal(20)")).alias("digest"))
+    finished = read_if_there(spark, "parquet", f"{path}/_finished/days", days.schema)
+    todo = days.join(finished, days.columns, "left_anti").collect()  # a row a day
+    if not todo:
+        return
+    todo_days = F.col("day").isin(sorted({r["day"] for r in todo}))
+    known = read_if_there(spark, "text", path, "line string, gated boolean, day string")
+    (lines.where(todo_days).join(known.where(todo_days), ["gated", "day", "line"], "left_anti")
+     .write.mode("append").partitionBy("gated", "day").text(path))
+    spark.createDataFrame(todo, days.schema).coalesce(1).write.mode("append").parquet(
+        f"{path}/_finished/days")
+
+
+def read_if_there(spark: SparkSession, kind: str, path: str, schema: StructType | str) -> DataFrame:
+    """The files under ``path``, or no rows where there is no such folder."""
     try:
-        known = lines.sparkSession.read.text(path).select(
-            F.col("gated").cast("boolean").alias("gated"), F.col("value").alias("line"))
-        lines = lines.join(known, ["gated", "line"], "left_anti")
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    lines.write.mode("append").partitionBy("gated").text(path)
+        return spark.createDataFrame([], schema)
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> None:
