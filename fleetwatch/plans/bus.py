@@ -14,7 +14,8 @@ from ..operators import sequences as seq
 from ..operators import sketches
 from ..operators.topics import (POSITION, decoded_records, edge_readings, smoke_readings,
                                 temperature_readings, time_texts, unique_records)
-from ..operators.windows import WINDOW, flatten_window, order_report, windowed_average
+from ..operators.windows import (WINDOW, even_series, flatten_window, order_report,
+                                 windowed_average)
 from ..session import prepare_session
 from ..sources.tables import read_table
 
@@ -120,6 +121,12 @@ def batch_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_report(windowed_average(df, "temperature"))
 
 
+def even_temperature_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's 20-minute averages without failed reads, gaps of up to a day filled in."""
+    valid = _valid_temperatures(spark, base_dir).where(F.col("temperature") != FAILED_READ)
+    return even_series(windowed_average(valid)).withColumnRenamed("avg_temperature", "temperature")
+
+
 def humidity_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average humidity per device and 20-minute window."""
     df = temperature_readings(_records(spark, base_dir))
