@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from ..functions.payloads import FAILED_READ, encode_reading
 from ..operators import sequences as seq
 from ..operators import sketches
+from ..operators.daily_curve import CURVE, learn_curve, predict
 from ..operators.topics import (POSITION, decoded_records, edge_readings, smoke_readings,
                                 temperature_readings, time_texts, unique_records)
 from ..operators.windows import (WINDOW, even_series, flatten_window, order_report,
                                  windowed_average)
-from ..session import prepare_session
+from ..session import prepare_session, work_dir
+from ..sinks.files import read_if_there, write_table
 from ..sources.tables import read_table
 
 RECORD = ["kafka_partition", "kafka_offset"]
@@ -121,10 +123,31 @@ def batch_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_report(windowed_average(df, "temperature"))
 
 
+def measured_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average temperature per device and 20-minute window, failed reads left out."""
+    return windowed_average(_valid_temperatures(spark, base_dir).where(F.col("temperature") != FAILED_READ))
+
+
+def predict_window_average(spark: SparkSession, base_dir: str, model: str | None = None,
+                           learn_until: str = "2026-03-24 00:00:00") -> DataFrame:
+    """Predict each device's 20-minute averages from ``learn_until`` on, each from the ones before.
+
+    The daily curve is learned from earlier windows and stored under ``model``; a later run
+    that finds it there does not learn again.
+    """
+    averages = measured_averages(spark, base_dir)
+    later = F.col("window_start") >= F.lit(learn_until).cast("timestamp")
+    model = model or work_dir(spark, "daily_curve")
+    if read_if_there(spark, "parquet", model, CURVE).isEmpty():
+        write_table(learn_curve(averages.where(~later)), model, mode="append")
+    curve = spark.read.schema(CURVE).parquet(model)
+    return predict(averages, curve).where(later).select(
+        "device_id", "window_start", "avg_temperature", "predicted_temperature")
+
+
 def even_temperature_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device's 20-minute averages without failed reads, gaps of up to a day filled in."""
-    valid = _valid_temperatures(spark, base_dir).where(F.col("temperature") != FAILED_READ)
-    return even_series(windowed_average(valid)).withColumnRenamed("avg_temperature", "temperature")
+    return even_series(measured_averages(spark, base_dir)).withColumnRenamed("avg_temperature", "temperature")
 
 
 def humidity_window_average(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetwatch.operators import sequences as seq
 from fleetwatch.operators.levels import level_jumps
 from fleetwatch.operators.windows import even_series
+from fleetwatch.plans.bus import measured_averages, predict_window_average
 from fleetwatch.plans.streams import stream_gateway_outages
 from fleetwatch.session import work_dir
 from fleetwatch.streaming.edge import PROBE_SCHEMA
@@ -81,3 +82,22 @@ def test_outages_follow_late_probes(spark):
         got = [(r.gateway_id, *[t and (t - START).total_seconds() / 60 for t in (r.down_since, r.back_at)])
                for r in stream_gateway_outages(spark, folder, 1, **kept).collect()]
         assert len(got) == len(expected) and set(got) == expected
+
+
+def test_predictions_beat_the_latest_average(spark, data_dir):
+    folder, model = f"{data_dir}/sf0.01", work_dir(spark, "curve_test")
+    got = predict_window_average(spark, folder, model).toPandas()
+    again = predict_window_average(spark, folder, model).toPandas()
+    keys = ["device_id", "window_start"]
+    assert got.sort_values(keys).reset_index(drop=True).equals(again.sort_values(keys).reset_index(drop=True))
+    known = measured_averages(spark, folder).toPandas().sort_values(keys)
+    known["naive"] = known.groupby("device_id").avg_temperature.shift(1)
+    both = got.merge(known[[*keys, "naive"]], on=keys)
+    assert len(both) == len(got) == (known.window_start >= "2026-03-24").sum() > 0
+    assert got.predicted_temperature.notna().all()
+    both = both[both.naive.notna()]
+    miss = (both.predicted_temperature - both.avg_temperature).abs().mean()
+    assert miss <= 0.75 * (both.naive - both.avg_temperature).abs().mean()
+    # Nothing to learn from: every window still gets a prediction.
+    first = predict_window_average(spark, folder, learn_until="2000-01-01 00:00:00").toPandas()
+    assert len(first) == len(known) and first.predicted_temperature.notna().all()
