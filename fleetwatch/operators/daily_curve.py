@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_S = 24 * 3600
-LATEST = 6
+LATEST = 20
 USUAL = 25.0  # degrees, where nothing at all has been learned
 CURVE = "slot bigint, shift double, level double"
 
