@@ -63,7 +63,9 @@ def run_segments(rows: DataFrame, starts: DataFrame, make_loop: Callable[[int],
     """
     both = rows.withColumn("has_state", F.lit(False)).unionByName(
         starts.withColumn("has_state", F.lit(True)), allowMissingColumns=True)
-    sorted_rows = both.repartition("gateway_id", seq.CHUNK).sortWithinPartitions(
+    # With a fixed number, as few bytes can mean much work and would else meet in one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = both.repartition(tasks, "gateway_id", seq.CHUNK).sortWithinPartitions(
         "gateway_id", seq.CHUNK, F.desc("has_state"), F.desc(seq.HALO), *ORDER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
