@@ -1,12 +1,17 @@
 """Main text of web pages, found with the template that the pages of a host share.
 
-Tags that occur equally often on every page of a host belong to the same part of its
-template.  So each tag gets an occurrence vector, its count on each page, and tags with
+Tags and texts that occur equally often on every page of a host belong to the same part of
+its template.  So each gets an occurrence vector, its count on each page, and those with
 equal vectors form a class.  The vector itself is never built: the counts are hashed with
 their pages and summed, and equal sums stand for equal vectors.  Pages of a host with the
-same tags and texts count as one, as copies tell nothing about a template.  An element is part of the
-template if its opening and its closing tag fall into one class; such elements nest, and
-the text between their tags fills the template's slots.
+same tags and texts count as one, as copies tell nothing about a template.
+
+At first a tag is known by its path alone.  Classes that keep one order on every page and do
+not cross each other then tell tags and texts of one path apart, by the place in a class
+where they stand.  This gives new vectors and larger classes, and is repeated until nothing
+more is told apart.  An element is part of the template if its opening and its closing tag
+fall into one class; such elements nest, and the text between their tags fills the
+template's slots.
 
 Text that nearly all pages with a slot have in it is template too, unless it stands in an
 element that is named as the article.  Of the slots that then still hold text, those of
@@ -35,7 +40,10 @@ TEXT_PAGES = 10
 TEXT_SHARE = 0.9
 #: A tag is template only if at least one page in so many of its host has it.
 RARE = 50
+#: Fewest tags and texts in a class that tells others apart; it must be on ``TEXT_PAGES`` pages.
+CLASS_SIZE = 3
 HOSTS_KEPT = 1000
+TOKENS_AT_ONCE = 1 << 18
 
 # Elements whose content is never text.
 RAW = ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "object")
@@ -86,7 +94,7 @@ ALL_PAGES = ""
 
 
 class Part(NamedTuple):
-    """An element around a block of text; ``number`` tells it from others of its path."""
+    """An element around a block of text; ``number`` is its place among the page's tokens."""
 
     path: str
     root: int
@@ -111,16 +119,33 @@ def described(tag: str, name: str) -> tuple[str, int, int]:
     return ".".join((name, *sorted({w for words in names for w in words}))), root, side
 
 
-def read_page(html: str) -> tuple[list[tuple[tuple, str]], Counter]:
-    """Blocks of text, each with the parts around it, and the count of every template tag.
+class Page(NamedTuple):
+    """A page's blocks of text, each with the parts around it and its place among the tokens,
+    the count of every template tag, and a token for every tag and block in page order.
+
+    An opening tag's owner is its own place, a text's that of the tag around it, and a closing
+    tag has the inverted (``~``) place of its opening one.
+    """
+
+    found: list[tuple[tuple, str, int]]
+    tags: Counter
+    tokens: list[int]
+    owners: list[int]
+
+
+def read_page(html: str) -> Page:
+    """The texts and tags of a page; the page as a whole counts as its outermost element.
 
     A part that lacks its closing tag ends with the part around it.
     """
     found, tags, parts, block = [], Counter(), (), []
+    tokens, owners = [tag_token(ALL_PAGES)], [0]
 
     def end_block() -> None:
         if text := " ".join("".join(block).split()):
-            found.append((parts, text))
+            found.append((parts, text, len(tokens)))
+            tokens.append(text_token(parts, text))
+            owners.append(parts[-1].number if parts else 0)
         block.clear()
 
     for k, piece in enumerate(SPLIT(html)):
@@ -141,17 +166,21 @@ def read_page(html: str) -> tuple[list[tuple[tuple, str]], Counter]:
         if piece[1] != "/":
             key, root, side = described(piece, name)
             path = f"{parts[-1].path}/{key}" if parts else key
-            parts += (Part(path, root, side, k),)
+            parts += (Part(path, root, side, len(tokens)),)
             tags[path] += 1
+            owners.append(len(tokens))
+            tokens.append(tag_token(path))
             continue
         for depth in range(len(parts) - 1, -1, -1):
             path = parts[depth].path
             if path.rpartition("/")[2].partition(".")[0] == name:
                 tags[path + CLOSED] += 1
+                tokens.append(tag_token(path + CLOSED))
+                owners.append(~parts[depth].number)
                 parts = parts[:depth]
                 break
     end_block()
-    return found, tags
+    return Page(found, tags, [*tokens, tag_token(ALL_PAGES + CLOSED)], [*owners, ~0])
 
 
 def article_of(left: list, level: int, side_of: Callable) -> tuple:
@@ -172,9 +201,11 @@ def article_of(left: list, level: int, side_of: Callable) -> tuple:
     return () if best in aside and best[-1].root != MAIN and sizes[best] <= outside else best
 
 
-def article_blocks(found: list, tags: Counter, template: frozenset) -> list[str]:
+def article_blocks(found: list, tags: Counter, template: set[int]) -> list[str]:
     """The texts of the page's article: what the template leaves, without side parts.
 
+    ``template`` has the places of the page's tags and texts that belong to the template.
+
     A side part counts only if the host's template has it or if this page closes it, for
     else it would swallow what follows.  One told by its name does not count if it is or
     holds the article.  All other main and article elements are kept too, as an article
@@ -182,12 +213,12 @@ def article_blocks(found: list, tags: Counter, template: frozenset) -> list[str]
     with the text that stands directly in the elements around them, such as a title.
     """
     def side_of(part: Part) -> int:
-        real = part.side and (tag_token(part.path) in template or tags[part.path] == tags[part.path + CLOSED])
+        real = part.side and (part.number in template or tags[part.path] == tags[part.path + CLOSED])
         return part.side if real else NO_SIDE
 
     # An article's own headings may stand on every page too, so they are no template.
-    left = [x for x in found if SIDE not in map(side_of, x[0])
-            and (any(p.root for p in x[0]) or not (template and text_token(*x) in template))]
+    left = [(parts, text) for parts, text, number in found if SIDE not in map(side_of, parts)
+            and (any(p.root for p in parts) or number not in template)]
     for level in (ARTICLE, LABELLED):
         article = article_of(left, level, side_of)
         if not article:
@@ -222,67 +253,221 @@ def host() -> Column:
     return F.coalesce(found, F.lit(""))
 
 
-def page_tokens(html: str) -> np.ndarray:
-    """Rows (slot, token, count) of a page's tags and texts; a tag is its own slot."""
-    found, tags = read_page(html)
-    if not found and not tags:
-        return np.zeros((0, 3), np.int64)
-    tags[ALL_PAGES] = 1
-    of_tag = {path: tag_token(path) for path in tags}
-    texts = {(of_tag[parts[-1].path if parts else ALL_PAGES], text_token(parts, text), 1)
-             for parts, text in found}
-    return np.array([*((of_tag[path], of_tag[path], n) for path, n in tags.items()),
-                     *sorted(texts)], np.int64)
+def orders(tokens: list[int], classes: list[list[int]]) -> dict[int, list[int]]:
+    """The order in which a page has the tokens of each of its ``classes``, by their number.
+
+    It is empty where a class does not keep its order or crosses one that comes before it.
+    """
+    numbers = {token: c for c, own in enumerate(classes) for token in own}
+    seen, around, broken = {}, [], set()
+    for token in tokens:
+        c = numbers.get(token)
+        if c is None:
+            continue
+        own, size = seen.setdefault(c, []), len(classes[c])
+        place = len(own) % size
+        if len(own) >= size and own[place] != token:
+            broken.add(c)
+        own.append(token)
+        if place == 0:
+            around.append(c)
+        else:
+            broken.update(max(c, other) for other in around[around.index(c) + 1:])
+        if place == size - 1:
+            around.remove(c)
+    whole = {c: own[:len(classes[c])] for c, own in seen.items()}
+    return {c: [] if c in broken or len(set(own)) < len(classes[c]) else own for c, own in whole.items()}
+
+
+def told_apart(tokens: list[int], owners: list[int], classes: list[list[int]]) -> list[int]:
+    """New tokens that also tell where in the innermost of the ordered ``classes`` each stands.
+
+    An element is told by the places of both its tags, a text by its own and its element.
+    """
+    places = {token: (own, k) for own in classes for k, token in enumerate(own)}
+    around, before = [0], []
+    for token in tokens:
+        own, k = places.get(token, ((), 0))
+        if k:
+            around.pop()
+        before.append(around[-1])
+        if k < len(own) - 1:
+            around.append(token)
+    ends = {~owner: before[k] for k, owner in enumerate(owners) if owner < 0}
+    new = []
+    for k, (token, owner) in enumerate(zip(tokens, owners)):
+        if not token:
+            new.append(0)
+        elif owner < 0:
+            new.append(new[~owner] | 1)
+        elif owner == k:
+            new.append(hash((token, before[k], ends.get(k, 1))) >> 1 << 1)
+        else:
+            new.append(hash((token, before[k], new[owner])))
+    return new
+
+
+class HostValues:
+    """Values of a column that is equal in all rows of a host, each converted once."""
+
+    def __init__(self, convert: Callable):
+        self.convert, self.known = convert, {}
+
+    def of(self, piece: pa.RecordBatch, column: str) -> Iterator:
+        values = piece.column(column)
+        for k, name in enumerate(piece.column("host").to_pylist()):
+            if name not in self.known:
+                if len(self.known) >= HOSTS_KEPT:
+                    self.known.clear()
+                self.known[name] = self.convert(values[k].as_py())
+            yield self.known[name]
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """(host, page, tokens, owners): the tokens of pages that differ in them, by host."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_slices(batches, "html"):
+            read = [read_page(html) for html in piece.column("html").to_pylist()]
+            yield pa.record_batch({
+                "host": piece.column("host"),
+                "page": pa.array([xxh64_intdigest(np.array(p.tokens, np.int64).tobytes()) for p in read],
+                                 pa.uint64()).view(pa.int64()),
+                "tokens": pa.array([p.tokens for p in read], pa.list_(pa.int64())),
+                "owners": pa.array([p.owners for p in read], pa.list_(pa.int32()))})
+
+    return pages.where("html IS NOT NULL").select(host().alias("host"), "html").mapInArrow(
+        run, "host string, page bigint, tokens array<bigint>, owners array<int>"
+    ).where("size(tokens) > 2").dropDuplicates(["host", "page"])
 
 
 def token_vectors(pages: DataFrame) -> DataFrame:
-    """(host, slot, token, low, high, pages): the hashed occurrence vector of every token."""
-    columns = ("slots", "tokens", "counts")
+    """(host, slot, token, low, high, pages): the hashed occurrence vector of every token.
 
+    The slot of a text is the tag around it; a tag is its own slot.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, "html"):
-            rows = [page_tokens(html) for html in piece.column("html").to_pylist()]
-            ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
-            values = np.concatenate(rows)
+        for batch in text_slices(batches, "tokens", TOKENS_AT_ONCE):
+            sizes = batch.column("tokens").value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            start = (np.cumsum(sizes) - sizes)[row]
+            tokens, owners = (batch.column(c).flatten().to_numpy() for c in ("tokens", "owners"))
+            slots = np.where(owners < 0, tokens, tokens[start + np.maximum(owners, 0)])
+            order = np.lexsort((tokens, row))
+            order = order[tokens[order] != 0]
+            new = np.flatnonzero(np.diff(row[order], prepend=-1) | (np.diff(tokens[order], prepend=0) != 0))
+            first = order[new]
             yield pa.record_batch({
-                "host": piece.column("host"),
-                "page": pa.array([xxh64_intdigest(x.tobytes()) for x in rows], pa.uint64()).view(pa.int64()),
-                **{c: pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(values[:, k])))
-                   for k, c in enumerate(columns)}})
-
-    distinct = pages.where("html IS NOT NULL").select(host().alias("host"), "html").mapInArrow(
-        run, "host string, page bigint, slots array<bigint>, tokens array<bigint>, counts array<bigint>"
-    ).where("size(tokens) > 0").dropDuplicates(["host", "page"])
-    each = distinct.select("host", "page", F.explode(F.arrays_zip(*columns)).alias("t")).select(
-        "host", F.col("t.slots").alias("slot"), F.col("t.tokens").alias("token"),
-        F.xxhash64("page", "t.counts").alias("part"))
+                "host": batch.column("host").take(pa.array(row[first])),
+                "page": batch.column("page").take(pa.array(row[first])),
+                "slot": pa.array(slots[first]), "token": pa.array(tokens[first]),
+                "count": pa.array(np.diff(new, append=len(order)))})
+
+    each = pages.mapInArrow(run, "host string, page bigint, slot bigint, token bigint, count bigint").select(
+        "host", "slot", "token", F.xxhash64("page", "count").alias("part"))
     # Halves of the hashes, as their sums stay within 64 bits.
     return each.groupBy("host", "slot", "token").agg(
         F.sum(F.col("part").bitwiseAND(0xFFFFFFFF)).alias("low"),
         F.sum(F.shiftrightunsigned("part", 32)).alias("high"), F.count("*").alias("pages"))
 
 
+def ordered_classes(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """(host, tokens): classes of ``common`` tokens in the one order that all pages keep."""
+    # Stored, as small tables are then joined without moving a host's pages into one task.
+    large = stored(
+        common.where(F.col("pages") >= TEXT_PAGES).groupBy("host", "low", "high")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+        .where(F.size("tokens") >= CLASS_SIZE).groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.struct((-F.size("tokens")).alias("rank"), "tokens")))
+             .getField("tokens").alias("classes")), "host_classes")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = HostValues(list)
+        for batch in text_slices(batches, "tokens", TOKENS_AT_ONCE):
+            found = {(name, c, tuple(order)) for name, tokens, own in zip(
+                batch.column("host").to_pylist(), batch.column("tokens").to_pylist(),
+                classes.of(batch, "classes")) for c, order in orders(tokens, own).items()}
+            names, numbers, tokens = zip(*found) if found else ((), (), ())
+            yield pa.record_batch({"host": pa.array(names, pa.string()), "number": pa.array(numbers, pa.int32()),
+                                   "tokens": pa.array(tokens, pa.list_(pa.int64()))})
+
+    return (pages.join(large, "host").select("host", "tokens", "classes")
+            .mapInArrow(run, "host string, number int, tokens array<bigint>").groupBy("host", "number")
+            .agg(F.min("tokens").alias("tokens"), F.max("tokens").alias("other"))
+            .where("tokens = other AND size(tokens) > 0").select("host", "tokens"))
+
+
+def pages_told_apart(pages: DataFrame, classes: DataFrame, common: DataFrame) -> DataFrame:
+    """``pages`` with new tokens by their places in ``classes``; those not ``common`` become 0."""
+    by_host = stored(common.groupBy("host").agg(F.collect_set("token").alias("common")).join(
+        classes.groupBy("host").agg(F.collect_list("tokens").alias("classes")), "host", "left"), "host_tokens")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        commons, classes = HostValues(frozenset), HostValues(lambda found: found or [])
+        for batch in text_slices(batches, "tokens", TOKENS_AT_ONCE):
+            new = [told_apart([t if t in kept else 0 for t in tokens], owners, own)
+                   for tokens, owners, kept, own in zip(
+                       batch.column("tokens").to_pylist(), batch.column("owners").to_pylist(),
+                       commons.of(batch, "common"), classes.of(batch, "classes"))]
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"),
+                                   "tokens": pa.array(new, pa.list_(pa.int64())),
+                                   "owners": batch.column("owners")})
+
+    return pages.join(by_host, "host").mapInArrow(run, pages.schema)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, template): the parts and texts that make up each host's template.
 
+    ``template`` has the ``steps`` by which tokens are told apart, each with the classes that
+    it uses, and the ``tokens`` that are template after the last step.
+
     A text is template if ``TEXT_SHARE`` of the pages with its slot have it there, so pages
     that are empty, cut or built in another way do not matter.  Tokens on fewer than
     one page in ``RARE`` are no template, which bounds its size by that of a page.
     """
+    pages = stored(distinct_pages(pages), "distinct_pages")
     tokens = stored(token_vectors(pages), "token_vectors")
-    tags = tokens.where("slot = token")
-    totals = tags.where(F.col("token") == tag_token(ALL_PAGES)).select(
+    totals = tokens.where(F.col("token") == tag_token(ALL_PAGES)).select(
         "host", F.col("pages").alias("total"))
-    slots = tags.join(totals, "host").where(F.col("pages") * RARE >= F.col("total"))
-    classes = slots.groupBy("host", "low", "high").agg(F.collect_set("token").alias("tokens"))
+    steps = []
+    while True:
+        common = (tokens.join(totals, "host").where(F.col("pages") * RARE >= F.col("total"))
+                  .where((F.col("slot") == F.col("token")) | (F.col("pages") >= TEXT_PAGES)))
+        classes = stored(ordered_classes(pages, common), "ordered_classes")
+        if classes.isEmpty():
+            break
+        apart = stored(pages_told_apart(pages, classes, common), "distinct_pages")
+        vectors = stored(token_vectors(apart), "token_vectors")
+        if vectors.count() == common.count():
+            break
+        steps.append(classes.withColumn("step", F.lit(len(steps))))
+        pages, tokens = apart, vectors
+    slots = common.where("slot = token")
     closed = F.filter("tokens", lambda t: (t.bitwiseAND(1) == 0)
                       & F.array_contains("tokens", t.bitwiseOR(1)))
+    tags = slots.groupBy("host", "low", "high").agg(F.collect_set("token").alias("tokens"))
     texts = (tokens.where((F.col("slot") != F.col("token")) & (F.col("pages") >= TEXT_PAGES))
              .join(slots.select("host", "slot", F.col("pages").alias("of_slot")), ["host", "slot"])
              .where(F.col("pages") >= TEXT_SHARE * F.col("of_slot")))
-    return (classes.select("host", F.explode(closed).alias("token"))
-            .unionByName(texts.select("host", "token"))
-            .groupBy("host").agg(F.collect_list("token").alias("template")))
+    found = (tags.select("host", F.explode(closed).alias("token"))
+             .unionByName(texts.select("host", "token"))
+             .groupBy("host").agg(F.collect_list("token").alias("tokens")))
+    none = F.array().cast("array<array<bigint>>")
+    for k, classes in enumerate(steps):
+        found = found.join(classes.groupBy("host").agg(F.collect_list("tokens").alias(f"step{k}")), "host", "left")
+    return found.select("host", F.struct(
+        F.array(*[F.coalesce(f"step{k}", none) for k in range(len(steps))])
+        .cast("array<array<array<bigint>>>").alias("steps"), "tokens").alias("template"))
+
+
+def in_template(page: Page, template: dict | None) -> set[int]:
+    """The places of a page's tags and texts that belong to its host's template."""
+    if not template:
+        return set()
+    tokens = page.tokens
+    for classes in template["steps"]:
+        tokens = told_apart(tokens, page.owners, classes)
+    return {k for k, token in enumerate(tokens) if token in template["tokens"]}
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -299,17 +484,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     kinds = [source.schema[c].dataType.simpleString() for c in ("page_id", "url")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset] = {}
+        templates = HostValues(lambda found: found and found | {"tokens": frozenset(found["tokens"])})
         for piece in text_slices(batches, "html"):
-            texts, template = [], piece.column("template")
-            for k, (own, html) in enumerate(zip(*(piece.column(c).to_pylist()
-                                                  for c in ("host", "html")))):
-                if own not in known:
-                    if len(known) >= HOSTS_KEPT:
-                        known.clear()
-                    known[own] = frozenset(template[k].as_py() or ())
-                found, tags = read_page(html)
-                texts.append("\n\n".join(article_blocks(found, tags, known[own])))
+            texts = []
+            for html, template in zip(piece.column("html").to_pylist(), templates.of(piece, "template")):
+                page = read_page(html)
+                texts.append("\n\n".join(article_blocks(page.found, page.tags, in_template(page, template))))
             yield pa.record_batch({"page_id": piece.column("page_id"), "url": piece.column("url"),
                                    "text": pa.array(texts, pa.string())})
 

@@ -96,3 +96,30 @@ def test_template_text_goes_from_every_page(spark):
     got = extracted(spark, pages)
     assert all(got[k] == (f"Gate {k}" if k % 2 else f"Read this first\n\nReport {k}") for k in range(60))
     assert (got[60], got[61]) == ("", "Cut")
+
+
+def test_text_of_an_optional_part_is_told_by_its_place_in_the_template(spark):
+    page = ("<html><body><div>Welcome</div>{1}<div>Latest</div><div>Report {0}</div>{2}"
+            "<div>All rights reserved</div></body></html>")
+    pages = [(k, "http://k.example", page.format(k, "<div>Members save</div>" if k % 2 else "",
+                                                 "" if k % 3 else "<div>Summary</div>")) for k in range(60)]
+    got = extracted(spark, pages)
+    assert got == {k: f"Report {k}" + ("" if k % 3 else "\n\nSummary") for k in range(60)}
+
+
+def test_places_are_told_apart_until_nothing_changes(spark):
+    """The first step finds that every page has one section ahead of "More", the next that the
+    optional note stands before it."""
+    page = ("<html><body><div>Welcome</div>{1}<section>Day {0}</section><div>Gate {0}</div><div>More</div>"
+            "{2}<div>All rights reserved</div></body></html>")
+    pages = [(k, "http://l.example", page.format(k, "<div>Members save</div>" if k % 2 else "",
+                                                 f"<section>Item {k}</section>" * (k % 3))) for k in range(60)]
+    got = extracted(spark, pages)
+    assert got == {k: "\n\n".join([f"Day {k}", f"Gate {k}"] + [f"Item {k}"] * (k % 3)) for k in range(60)}
+
+
+def test_classes_without_one_order_or_across_larger_ones_are_dropped():
+    classes = [[1, 2, 3, 4], [5, 6, 7]]
+    assert page_text.orders([1, 2, 5, 6, 7, 5, 6, 7, 3, 4], classes) == {0: [1, 2, 3, 4], 1: [5, 6, 7]}
+    assert page_text.orders([1, 2, 5, 6, 7, 6, 5, 7, 3, 4], classes) == {0: [1, 2, 3, 4], 1: []}
+    assert page_text.orders([1, 2, 5, 6, 3, 7, 4], classes) == {0: [1, 2, 3, 4], 1: []}
