@@ -67,14 +67,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str,
                 store.create_dir(root, recursive=True)
                 files = [store.open_output_stream(f"{name}.{x}") for x in ("ids", "off", "doc")]
                 files[1].write(np.zeros(1, "<u8").tobytes())
-            ids = [np.append(np.frombuffer(x, "<u4"), end_id).astype(kind)
-                   for x in encoder.encode(piece.column("text").to_pylist())]
-            ends = total + np.cumsum([len(x) for x in ids])
-            files[0].write(np.concatenate(ids).tobytes())
-            files[1].write(ends.astype("<u8").tobytes())
+            ids, ends = encoder.encode(piece.column("text"), end_id)
+            files[0].write(ids.astype(kind).tobytes())
+            files[1].write((total + ends).astype("<u8").tobytes())
             files[2].write(piece.column("doc_id").to_numpy(zero_copy_only=False)
                            .astype("<i8").tobytes())
-            total, n_docs = int(ends[-1]), n_docs + len(ids)
+            total, n_docs = total + int(ends[-1]), n_docs + len(ends)
         if files is not None:
             for f in files:
                 f.close()

@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fleetwatch.llm import packing, token_files
+from fleetwatch.llm import packing, token_files, tokens
 from fleetwatch.session import work_dir
 
 TEXTS = ["The gate's reading isn't valid, it'll be read again.", "", None, "  two  spaces\n\n\ttab ",
@@ -30,6 +31,20 @@ def documents(spark):
                                  "doc_id bigint, text string, ids int").repartition(3)
 
 
+def test_whole_columns_are_encoded_as_the_tokenizer_does(tokenizer):
+    """The texts are made up of parts that are easily cut wrongly."""
+    own = Tokenizer.from_file(tokenizer)
+    parts = ["a", "b'", "'s", "'ll", "!", "  ", " ", "\n", "é", "’", "日本", "，", "\x1c", "\xa0", "\u3000",
+             "x1", "_", "<|endoftext|>", "🙂", "e\u0301", "²", "\x85"]
+    texts = [a + b + c for a in parts for b in parts for c in parts] + [""]
+    column, encoder = pa.array(["skipped", *texts]), tokens.PieceEncoder(tokens.read_definition(tokenizer))
+    ids, ends = encoder.encode(column.slice(1), end_id=7)
+    found = [part.tolist() for part in np.split(ids, ends)]
+    assert found == [e.ids + [7] for e in own.encode_batch(texts, add_special_tokens=False)] + [[]]
+    ids, ends = encoder.encode(pa.array(["", ""]), end_id=7)
+    assert (ids.tolist(), ends.tolist()) == ([7, 7], [1, 2])
+
+
 def test_packing_gives_all_tokens_back(spark, tokenizer, expected):
     pieces = packing.pack(documents(spark), tokenizer, length=100).collect()
     for k, ids in enumerate(expected):
